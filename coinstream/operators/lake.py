@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinstream.functions.conform import element_reject_reason
 from coinstream.functions.text import wire_timestamp
 from coinstream.operators.ordering import number_rows
-from coinstream.operators.parsing import MESSAGE_KEY, decode_messages, parse_envelopes, typed_price_columns, wire_time
+from coinstream.operators.parsing import MESSAGE_KEY, parse_messages, typed_price_columns, wire_time
 from coinstream.schemas import PRICE_VALUE_COLUMNS
 
 ENVELOPE_FIELDS = ["_id", "source", "fetched_at", "data_points", "raw_data"]
@@ -139,7 +139,7 @@ def merge_feeds(lake: DataFrame, messages: DataFrame, dedupe: bool = False) -> D
         F.col("_id").alias("envelope_id"), "pos", F.lit("lake").alias("origin"), "source", "fetched_at",
         F.col("el.id").alias("asset_id"), F.col("el.current_price").alias("current_price"),
         F.lit(0).alias("_rank"), F.lit(None).cast("int").alias("_p"), F.lit(None).cast("long").alias("_o"))
-    env = parse_envelopes(decode_messages(messages))
+    env = parse_messages(messages)
     price = F.col("el.current_price")
     tp = env.select(*MESSAGE_KEY, "env", F.posexplode("env.raw_data").alias("pos", "el")).select(
         F.col("env._id").alias("envelope_id"), F.col("pos").cast("int").alias("pos"), F.lit("topic").alias("origin"),

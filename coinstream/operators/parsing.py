@@ -25,11 +25,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("json"))
 
 
-def parse_envelopes(decoded: DataFrame, numbers: str = "double") -> DataFrame:
-    """Parse each message once into ``env`` (unknown fields dropped, broken JSON NULL fields)."""
-    return decoded.withColumn("env", F.from_json("json", envelope_struct(numbers)))
-
-
 def wire_time(text: Column) -> Column:
     """Envelope datetimes are naive UTC text such as ``2026-02-06 08:00:00.123000``."""
     return F.coalesce(F.try_to_timestamp(text, F.lit(WIRE_TIME_FORMAT)),
@@ -49,79 +44,95 @@ def typed_price_columns(el: Column) -> list[Column]:
     return [cols[name].alias(name) for name in PRICE_VALUE_COLUMNS]
 
 
-def envelope_elements(messages: DataFrame) -> DataFrame:
-    """Every element of every parseable message, with its reject reason (NULL when storable)."""
-    env = parse_envelopes(decode_messages(messages))
-    el = explode_elements(env, [*MESSAGE_KEY, "timestamp", "env._id", "env.source", "env.fetched_at"])
-    return el.select(*MESSAGE_KEY, "timestamp", F.col("_id").alias("envelope_id"), "source",
-                     wire_time(F.col("fetched_at")).alias("fetched_at"), F.col("pos").cast("int").alias("pos"),
-                     *typed_price_columns(F.col("el")), element_reject_reason(F.col("el")).alias("reason"))
-
-
-def stream_price_rows(messages: DataFrame, load_ts: Column | None = None) -> DataFrame:
-    """Stored rows of the NULL-keeping load: storable elements stamped with the load time."""
-    rows = envelope_elements(messages).where(F.col("reason").isNull())
-    stamp = load_ts if load_ts is not None else F.current_timestamp()
-    return rows.select(*MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, stamp.alias("ingestion_timestamp"))
-
-
-def message_faults(messages: DataFrame, null_element_faults: bool = False) -> DataFrame:
-    """Per message: whether it has content that yields no rows, and why.
+def parse_messages(messages: DataFrame, numbers: str = "double", null_element_faults: bool = False) -> DataFrame:
+    """Parse every message once: topic coordinates, the envelope ``env``, and message-level facts.
 
-    ``unparseable``: the value is not a JSON object. ``null_array``: raw_data
-    is JSON null. ``bad_element``: some element is neither an object nor null
-    (the typed parse then drops the whole array). A missing or empty array is
-    not a fault. With ``null_element_faults`` a ``null`` element faults the
-    whole message too (``null_element``), as the zero-filling load requires.
+    ``fault`` says why a message with content yields no rows: ``unparseable``
+    (not a JSON object), ``null_array`` (raw_data is JSON null) or
+    ``bad_element`` (an element that is neither object nor null, which makes
+    the typed array NULL). With ``null_element_faults`` a ``null`` element
+    faults the message too (``null_element``), as the zero-filling load
+    requires. A missing or empty array is not a fault; a NULL value has no
+    content. The slower outline parses run only for messages whose array did
+    not parse. ``elements`` is the array length, NULL when there is no array.
     """
     dec = decode_messages(messages)
+    env = F.from_json("json", envelope_struct(numbers))
+    parsed = dec.select(*MESSAGE_KEY, "timestamp", "json", env.alias("env"))
+    raw = F.col("env.raw_data")
     keys = F.json_object_keys("json")
-    outline = F.from_json("json", ENVELOPE_OUTLINE)
-    typed = F.from_json("json", envelope_struct("double"))
-    raw_text = F.get_json_object("json", "$.raw_data")
+    outline = F.from_json("json", ENVELOPE_OUTLINE)["raw_data"]
     has_raw = F.coalesce(F.array_contains(keys, "raw_data"), F.lit(False))
-    reason = (F.when(F.col("json").isNull(), F.lit(None))
-              .when(keys.isNull(), F.lit("unparseable"))
-              .when(has_raw & raw_text.isNull(), F.lit("null_array"))
-              .when(has_raw & outline["raw_data"].isNull(), F.lit("bad_element"))
-              .when(outline["raw_data"].isNotNull() & typed["raw_data"].isNull(), F.lit("bad_element")))
+    fault = (F.when(F.col("json").isNull() | raw.isNotNull(), F.lit(None).cast("string"))
+             .when(keys.isNull(), F.lit("unparseable"))
+             .when(has_raw & F.get_json_object("json", "$.raw_data").isNull(), F.lit("null_array"))
+             .when(outline.isNotNull(), F.lit("bad_element"))
+             .when(has_raw, F.lit("bad_element")))
     if null_element_faults:
-        reason = reason.when(F.exists(outline["raw_data"], lambda e: e.isNull()), F.lit("null_element"))
-    n = F.when(outline["raw_data"].isNotNull(), F.size(outline["raw_data"]))
-    return dec.select(*MESSAGE_KEY, "timestamp", "json", outline["_id"].alias("envelope_id"),
-                      F.from_json("json", "struct<source:string>")["source"].alias("source"),
-                      n.alias("elements"), reason.alias("reason"))
+        fault = F.when(F.coalesce(F.exists(raw, lambda e: e.isNull()), F.lit(False)), F.lit("null_element")) \
+            .otherwise(fault)
+    elements = F.when(raw.isNotNull(), F.size(raw)).when(
+        F.col("json").isNotNull() & raw.isNull(), F.when(outline.isNotNull(), F.size(outline)))
+    return parsed.select("*", fault.alias("fault"), elements.cast("int").alias("elements"))
+
+
+def envelope_elements(parsed: DataFrame) -> DataFrame:
+    """Every element of every parsed message, with its reject reason (NULL when storable)."""
+    el = parsed.select(*MESSAGE_KEY, "timestamp", "env", F.posexplode("env.raw_data").alias("pos", "el"))
+    return el.select(*MESSAGE_KEY, "timestamp", F.col("env._id").alias("envelope_id"),
+                     F.col("env.source").alias("source"), wire_time(F.col("env.fetched_at")).alias("fetched_at"),
+                     F.col("pos").cast("int").alias("pos"), *typed_price_columns(F.col("el")),
+                     element_reject_reason(F.col("el")).alias("reason"))
+
+
+def stream_price_rows(parsed: DataFrame, load_ts: Column | None = None) -> DataFrame:
+    """Stored rows of the NULL-keeping load: storable elements stamped with the load time."""
+    rows = envelope_elements(parsed).where(F.col("reason").isNull())
+    stamp = load_ts if load_ts is not None else F.current_timestamp()
+    return rows.select(*MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, stamp.alias("ingestion_timestamp"))
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
+def quarantine(parsed: DataFrame) -> DataFrame:
     """Every message and element the NULL-keeping load cannot store, with the reason.
 
     Message-level faults carry ``pos`` NULL; rejected elements carry their
     position. ``value`` keeps the raw message text so nothing is lost.
     """
-    faults = message_faults(messages).where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, F.lit(None).cast("int").alias("pos"), "reason", F.col("json").alias("value"))
-    env = parse_envelopes(decode_messages(messages))
-    el = explode_elements(env, [*MESSAGE_KEY, "json"])
+    faults = parsed.where(F.col("fault").isNotNull()).select(
+        *MESSAGE_KEY, F.lit(None).cast("int").alias("pos"), F.col("fault").alias("reason"),
+        F.col("json").alias("value"))
+    el = parsed.select(*MESSAGE_KEY, "json", F.posexplode("env.raw_data").alias("pos", "el"))
     bad = el.select(*MESSAGE_KEY, F.col("pos").cast("int").alias("pos"),
                     element_reject_reason(F.col("el")).alias("reason"),
                     F.col("json").alias("value")).where(F.col("reason").isNotNull())
     return faults.unionByName(bad)
 
 
-def drain_elements(messages: DataFrame) -> DataFrame:
+def message_load_stats(parsed: DataFrame) -> DataFrame:
+    """Per message: envelope id and source, element count, rows loaded and rows rejected.
+
+    Counted with array functions on each message's own parsed array, so no
+    explode or shuffle is needed; a run total is a plain sum over the rows.
+    """
+    storable = F.filter("env.raw_data", lambda e: element_reject_reason(e).isNull())
+    loaded = F.coalesce(F.size(storable), F.lit(0)).cast("long")
+    n = F.coalesce(F.col("elements"), F.lit(0)).cast("long")
+    faulted = F.col("fault").isNotNull()
+    return parsed.select(*MESSAGE_KEY, F.col("env._id").alias("envelope_id"), F.col("env.source").alias("source"),
+                         "elements", F.when(faulted, F.lit(0).cast("long")).otherwise(loaded).alias("loaded"),
+                         F.when(faulted, n).otherwise(n - loaded).alias("rejected"))
+
+
+def drain_elements(parsed: DataFrame) -> DataFrame:
     """Zero-filling load: elements with lenient numbers plus a per-row ``reason``.
 
-    Messages that are unparseable, have raw_data null, or hold an element that
-    is not an object (``null`` included) yield no elements here
-    (``message_faults(..., null_element_faults=True)`` reports them).
-    For the rest, an absent, null or empty number is 0, numeric text is
-    accepted, rank is truncated toward zero, and non-numeric text, NaN,
-    overflow or over-long text reject the row (``reason``).
+    ``parsed`` comes from ``parse_messages(..., numbers="string",
+    null_element_faults=True)``; faulted messages yield no elements. For the
+    rest, an absent, null or empty number is 0, numeric text is accepted,
+    rank is truncated toward zero, and non-numeric text, NaN, overflow or
+    over-long text reject the row (``reason``).
     """
-    env = parse_envelopes(decode_messages(messages), numbers="string")
-    env = env.where(~F.coalesce(F.exists("env.raw_data", lambda x: x.isNull()), F.lit(False)))
-    el = explode_elements(env, [*MESSAGE_KEY])
+    el = parsed.where(F.col("fault").isNull()).select(*MESSAGE_KEY, F.posexplode("env.raw_data").alias("pos", "el"))
     e = F.col("el")
     not_numeric = F.lit(False)
     nan = F.lit(False)
@@ -147,21 +158,3 @@ def drain_elements(messages: DataFrame) -> DataFrame:
               .when(too_long, F.lit("text_too_long")))
     return el.select(*MESSAGE_KEY, F.col("pos").cast("int").alias("pos"),
                      *[cols[c].alias(c) for c in PRICE_VALUE_COLUMNS], reason.alias("reason"))
-
-
-def message_load_stats(messages: DataFrame) -> DataFrame:
-    """Per message: its envelope id and source, element count, rows loaded and rows rejected.
-
-    Counted with array functions on each message's own parsed array, so no
-    explode or shuffle is needed; a run total is a plain sum over the rows.
-    """
-    faults = message_faults(messages)
-    typed = F.from_json("json", envelope_struct("double"))["raw_data"]
-    storable = F.filter(typed, lambda e: element_reject_reason(e).isNull())
-    loaded = F.coalesce(F.size(storable).cast("long"), F.lit(0).cast("long"))
-    elements = F.col("elements")
-    rejected = F.when(F.col("reason").isNotNull(), F.coalesce(elements.cast("long"), F.lit(0).cast("long"))) \
-        .otherwise(F.coalesce(elements.cast("long"), F.lit(0).cast("long")) - loaded)
-    return faults.select(*MESSAGE_KEY, "envelope_id", "source", elements.cast("int").alias("elements"),
-                         F.when(F.col("reason").isNotNull(), F.lit(0).cast("long")).otherwise(loaded).alias("loaded"),
-                         rejected.alias("rejected"))

@@ -10,9 +10,10 @@ from coinstream.sources import read_table
 
 def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every message and element the stream load cannot store, with the reason."""
-    return P.quarantine(read_table(spark, base, "topic_messages")).select("partition", "offset", "pos", "reason")
+    parsed = P.parse_messages(read_table(spark, base, "topic_messages"))
+    return P.quarantine(parsed).select("partition", "offset", "pos", "reason")
 
 
 def message_load_stats(spark: SparkSession, base: str) -> DataFrame:
     """Rows processed per message for a load over the whole topic."""
-    return P.message_load_stats(read_table(spark, base, "topic_messages"))
+    return P.message_load_stats(P.parse_messages(read_table(spark, base, "topic_messages")))

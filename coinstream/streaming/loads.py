@@ -50,11 +50,11 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     """Load one micro-batch keeping NULLs; rejected rows and faulty messages go to quarantine."""
-    batch = batch.persist()
+    parsed = P.parse_messages(batch).persist()
     load_ts = F.lit(_load_time()).cast("timestamp")
-    write_batch(P.stream_price_rows(batch, load_ts), target, batch_id)
-    write_batch(P.quarantine(batch), quarantine, batch_id)
-    batch.unpersist()
+    write_batch(P.stream_price_rows(parsed, load_ts), target, batch_id)
+    write_batch(P.quarantine(parsed), quarantine, batch_id)
+    parsed.unpersist()
 
 
 def start_stream_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
@@ -67,22 +67,22 @@ def start_stream_load(spark: SparkSession, source: str, target: str, quarantine:
 
 def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str, stats: str) -> None:
     """Zero-filling load of one batch: rows, skipped rows and whole-message faults, and per-message counts."""
-    batch = batch.persist()
+    parsed = P.parse_messages(batch, numbers="string", null_element_faults=True).persist()
     load_ts = F.lit(_load_time()).cast("timestamp")
-    rows = P.drain_elements(batch).persist()
+    rows = P.drain_elements(parsed).persist()
     write_batch(rows.where(F.col("reason").isNull())
                 .select(*P.MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, load_ts.alias("ingestion_timestamp")),
                 target, batch_id)
     skipped = rows.where(F.col("reason").isNotNull()).select(*P.MESSAGE_KEY, "pos", "reason")
-    faults = (P.message_faults(batch, null_element_faults=True).where(F.col("reason").isNotNull())
-              .select(*P.MESSAGE_KEY, F.lit(None).cast("int").alias("pos"), "reason"))
+    faults = (parsed.where(F.col("fault").isNotNull())
+              .select(*P.MESSAGE_KEY, F.lit(None).cast("int").alias("pos"), F.col("fault").alias("reason")))
     write_batch(skipped.unionByName(faults), rejects, batch_id)
     per_message = rows.groupBy(*P.MESSAGE_KEY).agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("skipped"))
     write_batch(per_message, stats, batch_id)
     rows.unpersist()
-    batch.unpersist()
+    parsed.unpersist()
 
 
 def start_drain_load(spark: SparkSession, source: str, target: str, rejects: str, stats: str, checkpoint: str,
