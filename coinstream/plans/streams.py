@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinstream.session import run_folder
 from coinstream.sinks.files import read_batches
+from coinstream.sinks.versioned import current_rows
 from coinstream.sources.tables import table_path
-from coinstream.streaming import loads
+from coinstream.streaming import loads, state
 
 
 def stream_messages_to_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -31,3 +32,35 @@ def drain_messages_to_prices(spark: SparkSession, base: str) -> DataFrame:
                                f"{run}/stats", f"{run}/checkpoint")
     q.awaitTermination()
     return read_batches(spark, f"{run}/prices", loads.LOADED_DDL).drop("batch_id")
+
+
+def stream_dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages kept after dropping envelopes re-published within an hour of their first copy."""
+    run = run_folder(spark, "stream_dedupe_messages")
+    state.start_dedupe(spark, table_path(base, "topic_messages"), f"{run}/kept", f"{run}/checkpoint",
+                       available_now=True).awaitTermination()
+    return read_batches(spark, f"{run}/kept", state.DEDUPE_DDL).drop("batch_id")
+
+
+def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each asset's latest known price by market time, maintained from the message stream."""
+    run = run_folder(spark, "stream_latest_prices")
+    state.start_latest_prices(spark, table_path(base, "topic_messages"), f"{run}/latest", f"{run}/checkpoint",
+                              available_now=True).awaitTermination()
+    return current_rows(spark, f"{run}/latest", ["asset_id"], state.LATEST_PRICE_DDL)
+
+
+def stream_load_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Rows loaded per minute of load time, maintained from the price table read as a stream."""
+    run = run_folder(spark, "stream_load_rate")
+    state.start_load_rate(spark, table_path(base, "price_rows"), f"{run}/rate", f"{run}/checkpoint",
+                          available_now=True).awaitTermination()
+    return current_rows(spark, f"{run}/rate", ["window_start"], state.LOAD_RATE_DDL)
+
+
+def stream_service_down_states(spark: SparkSession, base: str) -> DataFrame:
+    """Service-down states maintained over arriving health samples."""
+    run = run_folder(spark, "stream_service_down_states")
+    state.start_service_down(spark, table_path(base, "health_samples"), f"{run}/store", f"{run}/checkpoint",
+                             available_now=True).awaitTermination()
+    return current_rows(spark, f"{run}/store/states", ["eval_ts", "job", "instance"], state.SERVICE_DOWN_DDL)
