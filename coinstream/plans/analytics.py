@@ -178,3 +178,10 @@ FROM r a JOIN r b ON a.hour = b.hour AND a.asset_id < b.asset_id GROUP BY 1, 2
 UNION ALL
 SELECT x.asset_id, y.asset_id, 0, NULL FROM top x JOIN top y ON x.asset_id < y.asset_id
 WHERE NOT EXISTS (SELECT 1 FROM r a JOIN r b ON a.hour = b.hour WHERE a.asset_id = x.asset_id AND b.asset_id = y.asset_id)"""
+
+
+def price_direction_model(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-sample next-hour direction predictions per asset and hour."""
+    from coinstream.operators.model import predict_direction
+
+    return predict_direction(read_prices(spark, base))
