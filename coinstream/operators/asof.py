@@ -1,8 +1,8 @@
-"""As-of lookup: for each probe, the newest reference row at or before the probe time.
+"""As-of lookup: for each probe, the newest lookup row at or before the probe time.
 
-Spark has no as-of join. Probes and references are unioned and scanned in
+Spark has no as-of join. Probes and lookup rows are unioned and scanned in
 time order per (key, day) window, so a hot key is split into day-sized
-tasks; the reference carried into a day from earlier days comes from a small
+tasks; the lookup row carried into a day from earlier days comes from a small
 per-(key, day) summary table.
 """
 

@@ -44,9 +44,16 @@ def direction_features(prices: DataFrame) -> DataFrame:
 
 
 def train_direction_model(features: DataFrame, train_fraction: float = 0.8):
-    """Fit on hours before the ``train_fraction`` time quantile; return (model, split hour)."""
+    """Fit on hours before the ``train_fraction`` time quantile; return (model, split hour).
+
+    The model is None when there is no earlier history to learn from.
+    """
     split = features.select(F.percentile_approx(F.unix_seconds("hour"), train_fraction).alias("s")).first()["s"]
+    if split is None:
+        return None, None
     train = features.where(F.unix_seconds("hour") < split)
+    if train.limit(1).count() == 0:
+        return None, split
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -58,6 +65,10 @@ def predict_direction(prices: DataFrame, train_fraction: float = 0.8) -> DataFra
     """Out-of-sample predictions for the later hours: probability of a rise, prediction and outcome."""
     feats = direction_features(prices).persist()
     model, split = train_direction_model(feats, train_fraction)
+    if model is None:
+        test = feats if split is None else feats.where(F.unix_seconds("hour") >= split)
+        return test.select("asset_id", "hour", *FEATURES, F.lit(None).cast("double").alias("prob_up"),
+                           F.lit(None).cast("int").alias("predicted_up"), F.col("label").cast("int").alias("went_up"))
     test = feats.where(F.unix_seconds("hour") >= split)
     scored = model.transform(test)
     return scored.select("asset_id", "hour", *FEATURES, vector_to_array("probability")[1].alias("prob_up"),
