@@ -1,0 +1,18 @@
+"""Parallelism for CPU-heavy row-wise work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """At least one task per core for CPU-heavy row-wise work such as JSON parsing.
+
+    A large input already arrives in many file splits and passes unchanged.
+    A small input stored as one file (one row group, one split) is
+    round-robin repartitioned so its parsing runs on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

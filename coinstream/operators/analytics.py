@@ -87,12 +87,11 @@ def return_correlation(prices: DataFrame, k: int = 10) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(assets) for b in assets[i + 1:]]
     for n, (a, b) in enumerate(pairs):
         both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"h{n}"), F.corr(f"`{a}`", f"`{b}`").alias(f"c{n}"),
-                 F.var_samp(F.when(both, F.col(f"`{a}`"))).alias(f"va{n}"),
-                 F.var_samp(F.when(both, F.col(f"`{b}`"))).alias(f"vb{n}")]
+        aggs += [F.count(F.when(both, 1)).alias(f"h{n}"), F.corr(f"`{a}`", f"`{b}`").alias(f"c{n}")]
     stats = wide.agg(*aggs)
+    # corr is NaN when a variance is 0 and needs three hours to mean anything here
     rows = F.array(*[F.struct(F.lit(a).alias("asset_a"), F.lit(b).alias("asset_b"), F.col(f"h{n}").alias("hours"),
-                              F.when((F.col(f"h{n}") >= 3) & (F.col(f"va{n}") > 0) & (F.col(f"vb{n}") > 0),
+                              F.when((F.col(f"h{n}") >= 3) & ~F.isnan(F.col(f"c{n}")),
                                      F.col(f"c{n}")).alias("correlation"))
                      for n, (a, b) in enumerate(pairs)])
     return stats.select(F.inline(rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinstream.functions.partitioning import spread_for_cpu
 from coinstream.operators import lake as L
 from coinstream.operators import retention as R
 from coinstream.sources import read_prices, read_table
@@ -46,7 +47,7 @@ def rebuild_prices_from_lake(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_envelope_feeds(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
-    return L.merge_feeds(_lake(spark, base), read_table(spark, base, "topic_messages"), dedupe)
+    return L.merge_feeds(_lake(spark, base), spread_for_cpu(read_table(spark, base, "topic_messages")), dedupe)
 
 
 def lake_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -33,3 +33,25 @@ def rebuild_lake_job(spark: SparkSession, base: str, root: str, quarantine_root:
                   root, ["day"])
     write_version(rows.where(F.col("reason").isNotNull()).select("envelope_id", "pos", "reason"), quarantine_root)
     rows.unpersist()
+
+
+def apply_retention(spark: SparkSession, base: str, lake_root: str, prices_root: str, now=None) -> DataFrame:
+    """Publish the retained lake and price tables as new versions and return the retention report."""
+    from coinstream.operators import retention as R
+
+    lake, prices = read_table(spark, base, "lake_documents"), read_prices(spark, base)
+    lake_cut, price_cut = R.retention_cutoffs(prices, now)
+    write_version(R.retained(lake, "fetched_at", lake_cut), lake_root)
+    write_version(R.retained(prices, "ingestion_timestamp", price_cut), prices_root)
+    return R.retention_report(lake, prices, now)
+
+
+def load_quote_feed_job(spark: SparkSession, base: str, root: str) -> int:
+    """Batch load of the quote feed into a price table (``timestamp`` stored as ``ingestion_timestamp``)."""
+    from coinstream.operators.quality import load_quotes
+
+    rows = load_quotes(read_table(spark, base, "asset_quotes")).persist()
+    write_version(rows, root)
+    n = rows.count()
+    rows.unpersist()
+    return n

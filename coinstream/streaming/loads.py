@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coinstream.functions.partitioning import spread_for_cpu
 from coinstream.operators import parsing as P
 from coinstream.schemas import PRICE_VALUE_COLUMNS
 from coinstream.sinks.files import write_batch
@@ -50,7 +51,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     """Load one micro-batch keeping NULLs; rejected rows and faulty messages go to quarantine."""
-    parsed = P.parse_messages(batch).persist()
+    parsed = P.parse_messages(spread_for_cpu(batch)).persist()
     load_ts = F.lit(_load_time()).cast("timestamp")
     write_batch(P.stream_price_rows(parsed, load_ts), target, batch_id)
     write_batch(P.quarantine(parsed), quarantine, batch_id)
@@ -67,7 +68,7 @@ def start_stream_load(spark: SparkSession, source: str, target: str, quarantine:
 
 def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str, stats: str) -> None:
     """Zero-filling load of one batch: rows, skipped rows and whole-message faults, and per-message counts."""
-    parsed = P.parse_messages(batch, numbers="string", null_element_faults=True).persist()
+    parsed = P.parse_messages(spread_for_cpu(batch), numbers="string", null_element_faults=True).persist()
     load_ts = F.lit(_load_time()).cast("timestamp")
     rows = P.drain_elements(parsed).persist()
     write_batch(rows.where(F.col("reason").isNull())
