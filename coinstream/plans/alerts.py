@@ -128,3 +128,29 @@ h AS (SELECT *, count(*) FILTER (WHERE c) OVER (ORDER BY eval_ts RANGE BETWEEN I
         AND CURRENT ROW) AS k FROM ev)
 SELECT eval_ts, c AS firing_condition, CASE WHEN NOT c THEN 'normal' WHEN k >= 21 THEN 'firing' ELSE 'pending' END
        AS state, 'warning' AS severity FROM h"""
+
+ALERT_TRANSITIONS_SQL = f"""
+WITH pc AS ({PRICE_CRASH_ALERT_SQL}), st AS ({INGESTION_STALLED_ALERT_SQL}),
+sd AS ({SERVICE_DOWN_ALERT_SQL}), ab AS ({AIRFLOW_ABSENT_ALERT_SQL}),
+{_HEALTH_TICKS.strip()},
+series AS (SELECT DISTINCT job, instance FROM health_samples),
+sdg AS (SELECT t.eval_ts, s.job, s.instance, coalesce(sd.state, 'normal') AS state
+        FROM ticks t CROSS JOIN series s LEFT JOIN sd ON sd.eval_ts = t.eval_ts AND sd.job = s.job
+        AND sd.instance = s.instance),
+allr AS (SELECT 'BitcoinPriceCrash' AS alertname, NULL AS instance, eval_ts, state FROM pc
+         UNION ALL SELECT 'IngestionStalled', NULL, eval_ts, state FROM st
+         UNION ALL SELECT 'ServiceDown', instance, eval_ts, state FROM sdg
+         UNION ALL SELECT 'AirflowAbsent', NULL, eval_ts, state FROM ab),
+w AS (SELECT *, coalesce(lag(state) OVER (PARTITION BY alertname, instance ORDER BY eval_ts), 'normal') AS prev
+      FROM allr)
+SELECT alertname, instance, eval_ts, prev AS from_state, state AS to_state FROM w WHERE prev <> state"""
+
+ANNOTATED_ALERTS_SQL = f"""
+SELECT 'ServiceDown' AS alertname, eval_ts, job, instance, severity,
+       'Service ' || instance || ' is unreachable' AS summary,
+       'Service ' || job || ' (' || instance || ') has been down for more than one minute.' AS description
+FROM ({SERVICE_DOWN_ALERT_SQL}) s WHERE state = 'firing'
+UNION ALL
+SELECT 'AirflowAbsent', eval_ts, 'airflow', NULL, severity, 'The airflow job is no longer seen',
+       'The airflow job is no longer seen by the health monitor.'
+FROM ({AIRFLOW_ABSENT_ALERT_SQL}) a WHERE state = 'firing'"""

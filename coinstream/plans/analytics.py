@@ -185,3 +185,17 @@ def price_direction_model(spark: SparkSession, base: str) -> DataFrame:
     from coinstream.operators.model import predict_direction
 
     return predict_direction(read_prices(spark, base))
+
+QUOTE_FEED_QUALITY_SQL = """
+WITH q AS (SELECT *, coalesce(try_strptime(ingestion_timestamp, '%Y-%m-%dT%H:%M:%S.%f'),
+                              try_strptime(ingestion_timestamp, '%Y-%m-%dT%H:%M:%S'),
+                              try_strptime(ingestion_timestamp, '%Y-%m-%d %H:%M:%S.%f'),
+                              try_strptime(ingestion_timestamp, '%Y-%m-%d %H:%M:%S')) AS t,
+                     coalesce(isfinite(TRY_CAST(trim(priceUsd) AS DOUBLE)), false) AS ok_price
+           FROM asset_quotes)
+SELECT id, count(*) AS documents,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT ingestion_timestamp, priceUsd FROM q q2
+                                         WHERE q2.id IS NOT DISTINCT FROM q.id)) AS repeated,
+       count(*) FILTER (WHERE NOT ok_price) AS bad_price, count(*) FILTER (WHERE t IS NULL) AS bad_time,
+       min(t) AS first_time, max(t) AS last_time
+FROM q GROUP BY id"""

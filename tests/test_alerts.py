@@ -50,3 +50,25 @@ def test_transitions_cover_disappearing_series(spark):
         "eval_ts").collect()
     assert [(r["from_state"], r["to_state"]) for r in got] == [
         ("normal", "pending"), ("pending", "firing"), ("firing", "normal")]
+
+
+@pytest.mark.parametrize("job,sql", [(AL.alert_transitions, AL.ALERT_TRANSITIONS_SQL),
+                                     (AL.annotated_alerts, AL.ANNOTATED_ALERTS_SQL)],
+                         ids=["alert_transitions", "annotated_alerts"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_alert_tables_match_sql(spark, data_root, job, sql, scale):
+    base = f"{data_root}/{scale}"
+    assert_same_rows(job(spark, base), duck(base), sql)
+
+
+def test_notifications_follow_firing_changes(spark, data_root):
+    rows = AL.alert_notifications(spark, f"{data_root}/sf0.01").collect()
+    assert rows
+    for r in rows:
+        assert r["kind"] in {"firing", "changed", "resolved", "repeat"}
+        assert (r["n_alerts"] == 0) == (r["kind"] == "resolved")
+    by_name = {}
+    for r in sorted(rows, key=lambda r: r["notify_ts"]):
+        by_name.setdefault(r["alertname"], []).append(r)
+    for seq in by_name.values():
+        assert seq[0]["kind"] == "firing"

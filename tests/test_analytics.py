@@ -64,3 +64,9 @@ def test_approx_quantiles_rank_error(spark, data_root, scale):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quote_feed_quality_matches_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    assert_same_rows(AN.quote_feed_quality(spark, base), duck(base), AN.QUOTE_FEED_QUALITY_SQL)

@@ -76,3 +76,33 @@ def test_gap_boundaries(spark):
     empty = spark.createDataFrame([], "id bigint, ingestion_timestamp timestamp")
     r = detect_gap(empty, base).first()
     assert r["is_gap"] is False and r["last_ts"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_gap_repair_coverage_matches_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    assert_same_rows(BF.gap_repair_coverage(spark, base), duck(base), BF.GAP_REPAIR_COVERAGE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_auto_backfill_brute_force(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    charts = spark.read.parquet(f"{base}/market_charts.parquet").collect()
+    now = max(_naive(r["requested_at"]) for r in charts)
+    stamps = [_naive(r[0]) for r in spark.read.parquet(f"{base}/price_rows.parquet").select(
+        "ingestion_timestamp").collect() if r[0] is not None]
+    last = max((t for t in stamps if t <= now), default=None)
+    want = {}
+    if last is not None and now - last > dt.timedelta(minutes=15):
+        days = min(max((now - last) // dt.timedelta(days=1) + 1, 1), 30)
+        for (asset, ts), cands in _points(spark, base).items():
+            cands = [c for c in cands if _naive(c[0]) <= now]
+            if asset in ("bitcoin", "ethereum", "solana") and cands and ts > last \
+                    and ts > now - dt.timedelta(days=days) and ts <= now:
+                want[(asset, ts)] = max(cands, key=lambda c: (c[0], c[1]))[2]
+    got = {(r["asset_id"], r["point_ts"]): r["current_price"] for r in BF.auto_backfill_gaps(spark, base).collect()}
+    assert got == want
+
+
+def _naive(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
