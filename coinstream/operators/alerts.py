@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstream.functions.timefn import MICROS_PER_SECOND, ceil_to, floor_to
+from coinstream.operators.asof import asof_latest
 
 TS = "ingestion_timestamp"
 NORMAL, PENDING, FIRING = "normal", "pending", "firing"
@@ -86,21 +87,18 @@ def price_crash(prices: DataFrame, asset_id: str = "bitcoin", threshold: float =
     """Backtest: the asset's newest 24 h change strictly below ``threshold``, held ``hold`` seconds.
 
     The value at a tick is the change of the asset's newest row at or before
-    it. Rows are reduced to the newest per tick bucket, and each bucket's
-    value is carried to the ticks before the next bucket.
+    it. Rows are first reduced to the newest per tick bucket (the first tick
+    at or after them), then each tick looks up the newest bucket at or before
+    it with the day-chunked as-of lookup, so no step orders the whole series
+    in one task.
     """
     b = bounds(prices, TS, step, start, end)
     ticks = tick_grid(b, step)
     rows = prices.where((F.col("asset_id") == asset_id) & F.col(TS).isNotNull())
     newest = F.max_by(F.col("change_percent_24h"), F.struct(TS, "id"))
     buckets = rows.groupBy(ceil_to(F.col(TS), step).alias("b")).agg(newest.alias("value"))
-    nxt = F.lead("b").over(Window.orderBy("b"))
-    held = buckets.withColumn("nb", nxt).crossJoin(F.broadcast(b))
-    first = F.greatest(F.col("b"), F.col("start"))
-    upto = F.least(F.coalesce(F.col("nb") - F.expr(f"INTERVAL {step} SECONDS"), F.col("end")), F.col("end"))
-    covered = held.where(first <= upto).select(
-        "value", F.explode(F.sequence(first, upto, F.expr(f"INTERVAL {step} SECONDS"))).alias("eval_ts"))
-    evals = ticks.join(covered, "eval_ts", "left").select(
+    valued = asof_latest(ticks, buckets.withColumn("_one", F.lit(1)), [], "eval_ts", "b", "_one", "value", "value")
+    evals = valued.select(
         "eval_ts", "value", F.coalesce(F.col("value") < F.lit(threshold), F.lit(False)).alias("firing_condition"))
     return hold_states(evals, [], step, hold).select("eval_ts", "value", "firing_condition", "state")
 
