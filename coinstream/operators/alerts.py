@@ -73,13 +73,22 @@ def spread(df: DataFrame, at: str, count: int, step: int, name: str = "eval_ts")
 
 
 def hold_states(evals: DataFrame, keys: Sequence[str], step: int, hold: int) -> DataFrame:
-    """Add ``state``: normal when the condition is false, firing once it held for ``hold`` seconds."""
+    """Add ``state``: normal when the condition is false, firing once it held for ``hold`` seconds.
+
+    Each row is spread to the ``hold / step`` following ticks and one hash
+    aggregate per (series, tick) counts the true conditions that reach it and
+    keeps the tick's own row, so no join back is needed.
+    """
     need = hold // step + 1
-    trues = evals.where("firing_condition").select(*keys, F.col("eval_ts").alias("_t"))
-    held = spread(trues, "_t", need, step).groupBy(*keys, "eval_ts").agg(F.count(F.lit(1)).alias("_held"))
-    state = (F.when(~F.col("firing_condition"), F.lit(NORMAL))
+    values = [c for c in evals.columns if c not in (*keys, "eval_ts")]
+    spread_rows = spread(evals.select(*keys, F.col("eval_ts").alias("_t"), "firing_condition",
+                                      F.struct(*values).alias("_own")), "_t", need, step)
+    own = F.first(F.when(F.col("eval_ts") == F.col("_t"), F.col("_own")), ignorenulls=True)
+    g = spread_rows.groupBy(*keys, "eval_ts").agg(
+        F.count(F.when(F.col("firing_condition"), 1)).alias("_held"), own.alias("_own"))
+    state = (F.when(~F.col("_own.firing_condition"), F.lit(NORMAL))
              .when(F.col("_held") >= need, F.lit(FIRING)).otherwise(F.lit(PENDING)))
-    return evals.join(held, [*keys, "eval_ts"], "left").withColumn("state", state).drop("_held")
+    return g.where(F.col("_own").isNotNull()).select(*keys, "eval_ts", "_own.*", state.alias("state"))
 
 
 def price_crash(prices: DataFrame, asset_id: str = "bitcoin", threshold: float = -10.0, start=None, end=None,
@@ -110,9 +119,11 @@ def ingestion_stalled(prices: DataFrame, start=None, end=None, window: int = 600
     ticks = tick_grid(b, step)
     per_bucket = prices.where(F.col(TS).isNotNull()).groupBy(ceil_to(F.col(TS), step).alias("b")).agg(
         F.count(F.lit(1)).alias("c"))
-    counts = spread(per_bucket, "b", window // step, step).groupBy("eval_ts").agg(F.sum("c").alias("n"))
-    evals = ticks.join(counts, "eval_ts", "left").select(
-        "eval_ts", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    reach = spread(per_bucket, "b", window // step, step).select("eval_ts", "c").where(
+        F.col("eval_ts") <= b.select("end").scalar())
+    counts = ticks.select("eval_ts", F.lit(0).cast("long").alias("c")).unionByName(reach)
+    evals = counts.groupBy("eval_ts").agg(F.sum("c").cast("long").alias("n")).where(
+        F.col("eval_ts") >= b.select("start").scalar())
     evals = evals.withColumn("firing_condition", F.col("n") < 1)
     return hold_states(evals, [], step, hold).select("eval_ts", "n", "firing_condition", "state")
 
@@ -144,9 +155,10 @@ def series_absent(samples: DataFrame, job: str = "airflow", start=None, end=None
     b = bounds(samples, "ts", step, start, end)
     ticks = tick_grid(b, step)
     seen = samples.where(F.col("job") == job).select(ceil_to(F.col("ts"), step).alias("b")).distinct()
-    present = spread(seen, "b", lookback // step, step).select("eval_ts").distinct().withColumn("_seen", F.lit(True))
-    evals = ticks.join(present, "eval_ts", "left").select(
-        "eval_ts", F.col("_seen").isNull().alias("firing_condition"))
+    present = spread(seen, "b", lookback // step, step).select("eval_ts", F.lit(1).alias("_seen")).where(
+        F.col("eval_ts").between(b.select("start").scalar(), b.select("end").scalar()))
+    marks = ticks.select("eval_ts", F.lit(0).alias("_seen")).unionByName(present)
+    evals = marks.groupBy("eval_ts").agg((F.max("_seen") == 0).alias("firing_condition"))
     return hold_states(evals, [], step, hold).select(
         "eval_ts", "firing_condition", "state", F.lit("warning").alias("severity"))
 
@@ -154,14 +166,16 @@ def series_absent(samples: DataFrame, job: str = "airflow", start=None, end=None
 def transitions(states: DataFrame, keys: Sequence[str], step: int, end: Column) -> DataFrame:
     """Rows whose state differs from the previous tick's (a missing row counts as normal).
 
-    The previous tick is found by an equi-join on ``eval_ts - step`` instead
-    of an ordered scan; the full outer join also yields the tick where a
-    series disappears.
+    Every state row is also sent to the next tick as that tick's "previous"
+    state; one hash aggregate per (series, tick) then pairs them, which also
+    yields the tick where a series disappears.
     """
-    cur = states.select(*keys, "eval_ts", F.col("state").alias("to_state"))
-    prev = states.select(*keys, F.timestamp_micros(F.unix_micros("eval_ts") + F.lit(_us(step))).alias("eval_ts"),
-                         F.col("state").alias("from_state"))
-    j = cur.join(prev, [*keys, "eval_ts"], "full")
+    cur = states.select(*keys, "eval_ts", F.col("state").alias("to_state"),
+                        F.lit(None).cast("string").alias("from_state"))
+    nxt = states.select(*keys, F.timestamp_micros(F.unix_micros("eval_ts") + F.lit(_us(step))).alias("eval_ts"),
+                        F.lit(None).cast("string").alias("to_state"), F.col("state").alias("from_state"))
+    j = cur.unionByName(nxt).groupBy(*keys, "eval_ts").agg(
+        F.max("from_state").alias("from_state"), F.max("to_state").alias("to_state"))
     f = F.coalesce("from_state", F.lit(NORMAL))
     t = F.coalesce("to_state", F.lit(NORMAL))
     return j.where((f != t) & (F.col("eval_ts") <= end)).select(*keys, "eval_ts", f.alias("from_state"),
