@@ -2,8 +2,9 @@
 
 Spark has no as-of join. Probes and lookup rows are unioned and scanned in
 time order per (key, day) window, so a hot key is split into day-sized
-tasks; the lookup row carried into a day from earlier days comes from a small
-per-(key, day) summary table.
+tasks. The row carried into a day from earlier days comes from a small
+per-(key, day) summary and enters the day's scan as its first row, so the
+whole lookup is three shuffles and no join.
 """
 
 from __future__ import annotations
@@ -21,23 +22,26 @@ def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_t
     keys = list(keys)
     payload = F.struct(F.col(ref_ts).alias("t"), F.col(ref_tiebreak).alias("o"), F.col(ref_value).alias("v"))
     r = refs.select(*keys, F.to_date(ref_ts).alias("_day"), F.col(ref_ts).alias("_time"), F.lit(0).alias("_kind"),
-                    F.col(ref_tiebreak).alias("_order"), payload.alias("_ref"), F.lit(None).alias("_probe"))
-    probe_cols = probes.columns
+                    F.col(ref_tiebreak).alias("_order"), payload.alias("_ref"))
+    ref_type = r.schema["_ref"].dataType
     p = probes.select(*keys, F.to_date(probe_ts).alias("_day"), F.col(probe_ts).alias("_time"),
                       F.lit(1).alias("_kind"), F.lit(None).cast(r.schema["_order"].dataType).alias("_order"),
-                      F.lit(None).cast(r.schema["_ref"].dataType).alias("_ref"),
-                      F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"))
-    r = r.withColumn("_probe", F.lit(None).cast(p.schema["_probe"].dataType))
-    both = r.unionByName(p)
-    daily = refs.groupBy(*keys, F.to_date(ref_ts).alias("_day")).agg(
-        F.max_by(payload, F.struct(F.col(ref_ts), F.col(ref_tiebreak))).alias("_last"))
-    days = both.select(*keys, "_day").distinct().join(daily, [*keys, "_day"], "left")
-    carry = days.select(*keys, "_day", F.last("_last", ignorenulls=True).over(
-        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    within = F.last("_ref", ignorenulls=True).over(
+                      F.lit(None).cast(ref_type).alias("_ref"),
+                      F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
+    probe_type = p.schema["_probe"].dataType
+    r = r.withColumn("_probe", F.lit(None).cast(probe_type))
+    marks = r.select(*keys, "_day", "_ref").unionByName(p.select(*keys, "_day", "_ref"))
+    newest = F.max_by("_ref", F.when(F.col("_ref").isNotNull(), F.struct("_ref.t", "_ref.o")))
+    daily = marks.groupBy(*keys, "_day").agg(newest.alias("_last"))
+    carry = daily.select(*keys, "_day", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_ref"))
+    carried = carry.where(F.col("_ref").isNotNull()).select(
+        *keys, "_day", F.lit(None).cast("timestamp").alias("_time"), F.lit(-1).alias("_kind"),
+        F.lit(None).cast(r.schema["_order"].dataType).alias("_order"), "_ref",
+        F.lit(None).cast(probe_type).alias("_probe"))
+    both = r.unionByName(p).unionByName(carried)
+    found = F.last("_ref", ignorenulls=True).over(
         Window.partitionBy(*keys, "_day").orderBy("_time", "_kind", "_order")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = both.withColumn("_found", within).where(F.col("_kind") == 1)
-    joined = scanned.join(carry, [*keys, "_day"], "left")
-    found = F.coalesce(F.col("_found"), F.col("_carry"))
-    return joined.select("_probe.*", found["v"].alias(out))
+    return both.withColumn("_found", found).where(F.col("_kind") == 1).select(
+        "_probe.*", F.col("_found.v").alias(out))
