@@ -67,9 +67,9 @@ def tick_grid(bounds_row: DataFrame, step: int, ticks_per_chunk: int = 5760) ->
 
 def spread(df: DataFrame, at: str, count: int, step: int, name: str = "eval_ts") -> DataFrame:
     """Each row repeated at ``at``, ``at + step``, ..., ``count`` ticks in all."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    return df.withColumn("_k", k).withColumn(
-        name, F.timestamp_micros(F.unix_micros(at) + F.col("_k").cast("long") * F.lit(_us(step)))).drop("_k")
+    k = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("_k")
+    shifted = F.timestamp_micros(F.unix_micros(at) + F.col("_k").cast("long") * F.lit(_us(step))).alias(name)
+    return df.select("*", k).select(*[c for c in df.columns if c != name], shifted)
 
 
 def hold_states(evals: DataFrame, keys: Sequence[str], step: int, hold: int) -> DataFrame:
