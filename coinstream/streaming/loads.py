@@ -60,8 +60,13 @@ def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine:
 
 def start_stream_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
                       fmt: str = "parquet", options: dict | None = None, available_now: bool = False,
-                      interval: str | None = None) -> StreamingQuery:
+                      interval: str | None = None, dedupe: bool = False) -> StreamingQuery:
+    """Continuous NULL-keeping load; with ``dedupe`` re-published envelopes are dropped first."""
     stream = read_messages(spark, source, fmt, options)
+    if dedupe:
+        from coinstream.streaming.state import dedupe_messages
+
+        stream = dedupe_messages(stream, keep_value=True)
     return _start(stream, lambda df, bid: stream_load_batch(df, bid, target, quarantine),
                   checkpoint, available_now, interval)
 

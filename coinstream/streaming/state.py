@@ -70,19 +70,27 @@ def start_load_rate(spark: SparkSession, prices: str, target: str, checkpoint: s
 DEDUPE_WINDOW = dt.timedelta(hours=1)
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their envelope id; repeats of an id within an hour of its first copy dropped."""
-    ids = messages.select("partition", "offset", "timestamp", F.from_json(
+def dedupe_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Messages with their envelope id; repeats of an id within an hour of its first copy dropped.
+
+    With ``keep_value`` the message bytes travel along so the kept messages can
+    feed the price load directly.
+    """
+    extra = ["value"] if keep_value else []
+    ids = messages.select("partition", "offset", "timestamp", *extra, F.from_json(
         F.col("value").cast("string"), "struct<_id:string>")["_id"].alias("envelope_id"))
+    cols = ["partition", "offset", "envelope_id", "timestamp", *extra]
+    ddl = DEDUPE_DDL + (", value binary" if keep_value else "")
     loose = ids.where(F.col("envelope_id").isNull())
     keyed = ids.where(F.col("envelope_id").isNotNull())
     kept = keyed.groupBy("envelope_id").applyInPandasWithState(
-        first_copy_filter(), DEDUPE_DDL, "first_ts timestamp, first_seen boolean", "append",
+        first_copy_filter(columns=cols), ddl, "first_ts timestamp, first_seen boolean", "append",
         GroupStateTimeout.NoTimeout)
-    return loose.select("partition", "offset", "envelope_id", "timestamp").unionByName(kept)
+    return loose.select(*cols).unionByName(kept)
 
 
-def first_copy_filter(window: dt.timedelta = DEDUPE_WINDOW):
+def first_copy_filter(window: dt.timedelta = DEDUPE_WINDOW,
+                      columns: tuple | list = ("partition", "offset", "envelope_id", "timestamp")):
     """Per-envelope state function: keep the first copy and copies more than ``window`` after it.
 
     Built as a closure so the function travels to the Python workers by value
@@ -98,7 +106,7 @@ def first_copy_filter(window: dt.timedelta = DEDUPE_WINDOW):
             later = rows.iloc[1:]
             kept = pd.concat([rows.iloc[:1], later[later["timestamp"] > first + window]])
             state.update((first.to_pydatetime(), True))
-        yield kept[["partition", "offset", "envelope_id", "timestamp"]]
+        yield kept[list(columns)]
     return keep
 
 

@@ -63,3 +63,13 @@ def test_ingest_run_repairs_then_stores_listing(spark, data_root, scratch):
     assert lake_rows.where(F.col("source") == "CoinGecko-Backfill").count() == n_back
     assert lake_rows.where(F.col("source") == "CoinGecko").count() == written
     assert out.where(F.col("source") == "CoinGecko").count() == written
+
+
+def test_range_backfill_job_writes_one_envelope_per_point(spark, data_root, scratch):
+    base = f"{data_root}/sf0.1"
+    report = {r["asset_id"]: r["points"] for r in backfill.run_range_backfill(spark, base, f"{scratch}/lake").collect()}
+    written = spark.read.parquet(f"{scratch}/lake")
+    assert written.count() == sum(report.values()) > 0
+    assert written.where(F.size("raw_data") != 1).count() == 0
+    assert written.where(F.col("fetched_at") != F.col("raw_data")[0]["ingestion_timestamp"]).count() == 0
+    assert written.select("_id").distinct().count() == written.count()

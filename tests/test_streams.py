@@ -78,3 +78,17 @@ def test_service_down_stream_over_shuffled_batches_equals_batch(spark, data_root
     cols = want.columns
     assert got.select(cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(cols)).count() == 0
+
+
+def test_deduped_stream_load_skips_repeats(spark, data_root, scratch):
+    base = f"{data_root}/sf0.1"
+    from coinstream.streaming import loads
+    q = loads.start_stream_load(spark, f"{base}/topic_messages.parquet", f"{scratch}/p", f"{scratch}/q",
+                                f"{scratch}/ck", available_now=True, dedupe=True)
+    q.awaitTermination()
+    kept = {(r["partition"], r["offset"]) for r in streams.stream_dedupe_messages(spark, base).collect()}
+    loaded = {(r["partition"], r["offset"]) for r in spark.read.parquet(f"{scratch}/p").collect()}
+    assert loaded <= kept
+    full = P.stream_price_rows(P.parse_messages(spark.read.parquet(f"{base}/topic_messages.parquet")))
+    keys = spark.createDataFrame(sorted(kept), "partition int, offset bigint")
+    assert spark.read.parquet(f"{scratch}/p").count() == full.join(keys, ["partition", "offset"]).count()
