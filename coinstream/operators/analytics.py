@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstream.operators.asof import asof_latest
+from coinstream.operators.ordering import number_rows
 from coinstream.operators.snapshot import latest_snapshot
 
 TS = "ingestion_timestamp"
@@ -28,20 +29,17 @@ def daily_candles(prices: DataFrame) -> DataFrame:
 def log_returns(prices: DataFrame) -> DataFrame:
     """Each observation after an asset's first with ``ret = ln(price / previous price)``.
 
-    The previous row is found inside (asset, day) windows; the first row of a
-    day takes the last price of the asset's latest earlier day from a small
-    daily summary, so a hot asset is scanned in day-sized pieces.
+    Rows are numbered in (asset, time, id) order with the range-partitioned
+    numbering, which spreads even a very hot asset over balanced tasks, and
+    each row is joined to the row numbered just before it (same asset).
     """
-    rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"),
-                                 F.to_date(TS).alias("day"))
-    daily = rows.groupBy("asset_id", "day").agg(F.max_by("p", F.struct(TS, "id")).alias("last_p"))
-    carry = daily.select("asset_id", "day", F.lag("last_p").over(
-        Window.partitionBy("asset_id").orderBy("day")).alias("carry_p"))
-    prev = F.lag("p").over(Window.partitionBy("asset_id", "day").orderBy(TS, "id"))
-    with_prev = rows.withColumn("prev_p", prev).join(carry, ["asset_id", "day"])
-    before = F.coalesce(F.col("prev_p"), F.col("carry_p"))
-    return with_prev.where(before.isNotNull()).select(
-        "asset_id", "id", TS, "day", F.ln(F.col("p") / before).alias("ret"))
+    rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"))
+    seq = number_rows(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
+    prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col("asset_id").alias("_prev_asset"),
+                      F.col("p").alias("prev_p"))
+    joined = seq.join(prev, "_seq").where(F.col("_prev_asset") == F.col("asset_id"))
+    return joined.select("asset_id", "id", TS, F.to_date(TS).alias("day"),
+                         F.ln(F.col("p") / F.col("prev_p")).alias("ret"))
 
 
 def daily_volatility(prices: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """As-of lookup: for each probe, the newest lookup row at or before the probe time.
 
-Spark has no as-of join. Probes and lookup rows are unioned and scanned in
-time order per (key, day) window, so a hot key is split into day-sized
-tasks. The row carried into a day from earlier days comes from a small
-per-(key, day) summary and enters the day's scan as its first row, so the
-whole lookup is three shuffles and no join.
+Spark has no as-of join. Probes and lookup rows are unioned and
+range-partitioned on (key, time), which cuts the ordered data into
+balanced chunks even when one key holds a large share of the rows. Each
+chunk is scanned in order per key; the row carried into a chunk from earlier
+chunks comes from a small per-(key, chunk) summary and enters the scan as the
+chunk's first row, so no join is needed. Range bounds come from a random
+sample, so the chunked rows are checkpointed once and every later step reads
+the same chunks.
 """
 
 from __future__ import annotations
@@ -14,34 +17,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstream.session import checkpoint_root
+
 
 def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_ts: str, ref_ts: str,
-                ref_tiebreak: str, ref_value: str, out: str) -> DataFrame:
+                ref_tiebreak: str, ref_value: str, out: str, chunks: int | None = None) -> DataFrame:
     """Add ``out``: ``ref_value`` of the newest ``refs`` row with ``ref_ts <= probe_ts`` (ties: greatest
     ``ref_tiebreak``), matched on ``keys``; NULL when there is none. Probe rows keep all their columns."""
     keys = list(keys)
+    n = chunks or int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     payload = F.struct(F.col(ref_ts).alias("t"), F.col(ref_tiebreak).alias("o"), F.col(ref_value).alias("v"))
-    r = refs.select(*keys, F.to_date(ref_ts).alias("_day"), F.col(ref_ts).alias("_time"), F.lit(0).alias("_kind"),
+    r = refs.select(*keys, F.col(ref_ts).alias("_time"), F.lit(0).alias("_kind"),
                     F.col(ref_tiebreak).alias("_order"), payload.alias("_ref"))
+    order_type = r.schema["_order"].dataType
     ref_type = r.schema["_ref"].dataType
-    p = probes.select(*keys, F.to_date(probe_ts).alias("_day"), F.col(probe_ts).alias("_time"),
-                      F.lit(1).alias("_kind"), F.lit(None).cast(r.schema["_order"].dataType).alias("_order"),
-                      F.lit(None).cast(ref_type).alias("_ref"),
+    p = probes.select(*keys, F.col(probe_ts).alias("_time"), F.lit(1).alias("_kind"),
+                      F.lit(None).cast(order_type).alias("_order"), F.lit(None).cast(ref_type).alias("_ref"),
                       F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
     probe_type = p.schema["_probe"].dataType
-    r = r.withColumn("_probe", F.lit(None).cast(probe_type))
-    marks = r.select(*keys, "_day", "_ref").unionByName(p.select(*keys, "_day", "_ref"))
+    scan_order = ["_time", "_kind", "_order"]
+    checkpoint_root(probes.sparkSession)
+    ranged = (r.withColumn("_probe", F.lit(None).cast(probe_type)).unionByName(p)
+              .repartitionByRange(n, *keys, *scan_order).withColumn("_chunk", F.spark_partition_id())
+              .checkpoint())
     newest = F.max_by("_ref", F.when(F.col("_ref").isNotNull(), F.struct("_ref.t", "_ref.o")))
-    daily = marks.groupBy(*keys, "_day").agg(newest.alias("_last"))
-    carry = daily.select(*keys, "_day", F.last("_last", ignorenulls=True).over(
-        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_ref"))
+    summary = ranged.groupBy(*keys, "_chunk").agg(newest.alias("_last"))
+    carry = summary.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_ref"))
     carried = carry.where(F.col("_ref").isNotNull()).select(
-        *keys, "_day", F.lit(None).cast("timestamp").alias("_time"), F.lit(-1).alias("_kind"),
-        F.lit(None).cast(r.schema["_order"].dataType).alias("_order"), "_ref",
-        F.lit(None).cast(probe_type).alias("_probe"))
-    both = r.unionByName(p).unionByName(carried)
+        *keys, F.lit(None).cast("timestamp").alias("_time"), F.lit(-1).alias("_kind"),
+        F.lit(None).cast(order_type).alias("_order"), "_ref", F.lit(None).cast(probe_type).alias("_probe"),
+        "_chunk")
     found = F.last("_ref", ignorenulls=True).over(
-        Window.partitionBy(*keys, "_day").orderBy("_time", "_kind", "_order")
+        Window.partitionBy(*keys, "_chunk").orderBy(*scan_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return both.withColumn("_found", found).where(F.col("_kind") == 1).select(
+    return ranged.unionByName(carried).withColumn("_found", found).where(F.col("_kind") == 1).select(
         "_probe.*", F.col("_found.v").alias(out))
