@@ -6,8 +6,8 @@ balanced chunks even when one key holds a large share of the rows. Each
 chunk is scanned in order per key; the row carried into a chunk from earlier
 chunks comes from a small per-(key, chunk) summary and enters the scan as the
 chunk's first row, so no join is needed. Range bounds come from a random
-sample, so the chunked rows are checkpointed once and every later step reads
-the same chunks.
+sample, so the chunked rows are written once to the checkpoint folder and
+every later step reads the same chunks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstream.session import checkpoint_root
+from coinstream.session import materialize
 
 
 def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_ts: str, ref_ts: str,
@@ -36,10 +36,9 @@ def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_t
                       F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
     probe_type = p.schema["_probe"].dataType
     scan_order = ["_time", "_kind", "_order"]
-    checkpoint_root(probes.sparkSession)
-    ranged = (r.withColumn("_probe", F.lit(None).cast(probe_type)).unionByName(p)
-              .repartitionByRange(n, *keys, *scan_order).withColumn("_chunk", F.spark_partition_id())
-              .checkpoint())
+    ranged = materialize(r.withColumn("_probe", F.lit(None).cast(probe_type)).unionByName(p)
+                         .repartitionByRange(n, *keys, *scan_order).withColumn("_chunk", F.spark_partition_id()),
+                         "asof")
     newest = F.max_by("_ref", F.when(F.col("_ref").isNotNull(), F.struct("_ref.t", "_ref.o")))
     summary = ranged.groupBy(*keys, "_chunk").agg(newest.alias("_last"))
     carry = summary.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(

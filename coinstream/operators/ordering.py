@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstream.session import checkpoint_root
+from coinstream.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -21,21 +21,18 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     so safe to broadcast) gives each partition its starting offset. No step
     moves all rows into one task, unlike ``row_number()`` over an unpartitioned
     window. Range bounds come from a random sample, so the tagged rows are
-    checkpointed to the shared checkpoint folder once: the counting pass and
-    the numbering pass then read the same partitions, and a lost executor
-    cannot re-draw them.
+    written once to the shared checkpoint folder: the counting pass and the
+    numbering pass then read the same rows, and a lost executor cannot
+    re-draw them.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mono", F.monotonically_increasing_id())
         .select("*", F.shiftright("_mono", _LOCAL_BITS).alias("_part"),
-                F.col("_mono").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"))
-        .checkpoint()
-    )
+                F.col("_mono").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local")), "numbered")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -69,3 +69,15 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage: later steps read the same rows however often they use
+    them, and a lost executor re-reads the files instead of recomputing
+    (for example, re-drawing a sampled range partitioning).
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
