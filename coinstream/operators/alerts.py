@@ -163,23 +163,27 @@ def series_absent(samples: DataFrame, job: str = "airflow", start=None, end=None
         "eval_ts", "firing_condition", "state", F.lit("warning").alias("severity"))
 
 
-def transitions(states: DataFrame, keys: Sequence[str], step: int, end: Column) -> DataFrame:
+def transitions(states: DataFrame, keys: Sequence[str], step, end) -> DataFrame:
     """Rows whose state differs from the previous tick's (a missing row counts as normal).
 
     Every state row is also sent to the next tick as that tick's "previous"
     state; one hash aggregate per (series, tick) then pairs them, which also
-    yields the tick where a series disappears.
+    yields the tick where a series disappears. ``step`` (seconds) and ``end``
+    (last tick) may be columns, so several rules can be handled in one pass.
     """
+    step_us = (F.lit(step) if isinstance(step, int) else step).cast("long") * F.lit(MICROS_PER_SECOND)
+    end_c = end if isinstance(end, Column) else F.lit(end).cast("timestamp")
     cur = states.select(*keys, "eval_ts", F.col("state").alias("to_state"),
-                        F.lit(None).cast("string").alias("from_state"))
-    nxt = states.select(*keys, F.timestamp_micros(F.unix_micros("eval_ts") + F.lit(_us(step))).alias("eval_ts"),
-                        F.lit(None).cast("string").alias("to_state"), F.col("state").alias("from_state"))
+                        F.lit(None).cast("string").alias("from_state"), end_c.alias("_end"))
+    nxt = states.select(*keys, F.timestamp_micros(F.unix_micros("eval_ts") + step_us).alias("eval_ts"),
+                        F.lit(None).cast("string").alias("to_state"), F.col("state").alias("from_state"),
+                        end_c.alias("_end"))
     j = cur.unionByName(nxt).groupBy(*keys, "eval_ts").agg(
-        F.max("from_state").alias("from_state"), F.max("to_state").alias("to_state"))
+        F.max("from_state").alias("from_state"), F.max("to_state").alias("to_state"), F.max("_end").alias("_end"))
     f = F.coalesce("from_state", F.lit(NORMAL))
     t = F.coalesce("to_state", F.lit(NORMAL))
-    return j.where((f != t) & (F.col("eval_ts") <= end)).select(*keys, "eval_ts", f.alias("from_state"),
-                                                                t.alias("to_state"))
+    return j.where((f != t) & (F.col("eval_ts") <= F.col("_end"))).select(
+        *keys, "eval_ts", f.alias("from_state"), t.alias("to_state"))
 
 
 SERVICE_DOWN_SUMMARY = "Service {instance} is unreachable"

@@ -33,26 +33,25 @@ def airflow_absent_alert(spark: SparkSession, base: str, job: str = "airflow", s
 
 
 def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
-    """Every state change of the four rules, per series, over their default ticks."""
+    """Every state change of the four rules, per series, over their default ticks.
+
+    The four rules' states are unioned with their step and last tick, and all
+    transitions are found in one pass.
+    """
     prices, health = read_prices(spark, base), _health(spark, base)
     price_end = A.default_bounds(prices, A.TS, 60).select("end").scalar()
     health_end = A.default_bounds(health, "ts", 15).select("end").scalar()
     no_instance = F.lit(None).cast("string").alias("instance")
-    parts = [
-        A.transitions(A.price_crash(prices), [], 60, price_end).select(
-            F.lit("BitcoinPriceCrash").alias("alertname"), no_instance, "eval_ts", "from_state", "to_state"),
-        A.transitions(A.ingestion_stalled(prices), [], 60, price_end).select(
-            F.lit("IngestionStalled").alias("alertname"), no_instance, "eval_ts", "from_state", "to_state"),
-        A.transitions(A.service_down(health).select("job", "instance", "eval_ts", "state"),
-                      ["job", "instance"], 15, health_end).select(
-            F.lit("ServiceDown").alias("alertname"), "instance", "eval_ts", "from_state", "to_state"),
-        A.transitions(A.series_absent(health), [], 15, health_end).select(
-            F.lit("AirflowAbsent").alias("alertname"), no_instance, "eval_ts", "from_state", "to_state"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def tagged(states: DataFrame, name: str, instance, end) -> DataFrame:
+        return states.select(F.lit(name).alias("alertname"), instance, "eval_ts", "state",
+                             F.lit(RULE_STEPS[name]).alias("_step"), end.alias("_last"))
+
+    states = (tagged(A.price_crash(prices), "BitcoinPriceCrash", no_instance, price_end)
+              .unionByName(tagged(A.ingestion_stalled(prices), "IngestionStalled", no_instance, price_end))
+              .unionByName(tagged(A.service_down(health), "ServiceDown", F.col("instance"), health_end))
+              .unionByName(tagged(A.series_absent(health), "AirflowAbsent", no_instance, health_end)))
+    return A.transitions(states, ["alertname", "instance"], F.col("_step"), F.col("_last"))
 
 
 def annotated_alerts(spark: SparkSession, base: str) -> DataFrame:
