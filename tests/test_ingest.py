@@ -95,3 +95,15 @@ def test_drain_rerun_adds_nothing(spark, data_root, scratch):
     assert out.count() == out.select("partition", "offset", "pos").distinct().count() > 0
     stats = spark.read.parquet(f"{scratch}/s")
     assert stats.agg(F.sum("loaded")).first()[0] == out.count()
+
+
+def test_drain_rejects_and_loaded_cover_all_elements(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    rejects = ingest.drain_rejected_rows(spark, base)
+    parsed = P.parse_messages(spark.read.parquet(f"{base}/topic_messages.parquet"), numbers="string",
+                              null_element_faults=True)
+    rows = P.drain_elements(parsed)
+    skipped = rejects.where(F.col("pos").isNotNull()).count()
+    assert skipped == rows.where(F.col("reason").isNotNull()).count()
+    usable = parsed.where(F.col("fault").isNull()).agg(F.sum("elements")).first()[0]
+    assert rows.count() == usable
