@@ -12,6 +12,19 @@ from coinstream.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+SMALL_ROWS = 1_000_000  # a result this small may be numbered inside one task
+
+
+def number_rows_bounded(df: DataFrame, order: Sequence[Column], name: str = "position",
+                        limit: int = SMALL_ROWS) -> DataFrame:
+    """Like ``number_rows``, but first counts ``df``; when it holds at most ``limit`` rows (a proven
+    bound) the rows are numbered by one ordered window, which writes nothing."""
+    if df.count() <= limit:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(
+            "int" if name == "position" else "bigint"))
+    return number_rows(df, order, name)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add a gap-free 1-based row number following ``order``.

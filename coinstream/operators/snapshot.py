@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstream.operators.ordering import number_rows, top_k
+from coinstream.operators.ordering import number_rows_bounded, top_k
 from coinstream.schemas import PRICE_COLUMNS
 
 TS = "ingestion_timestamp"
@@ -55,10 +55,14 @@ def _tiebreak() -> list[Column]:
 
 
 def current_prices(prices: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Price of each selected symbol in the latest snapshot, numbered by symbol."""
+    """Price of each selected symbol in the latest snapshot, numbered by symbol.
+
+    A snapshot is normally one listing, so it is counted first and numbered in
+    one task when small; a huge snapshot falls back to distributed numbering.
+    """
     snap = filter_symbols(latest_snapshot(prices), symbols)
     order = [F.asc_nulls_last("symbol"), *_tiebreak()]
-    return number_rows(snap.select("id", "asset_id", "price_usd", "symbol"), order).select(
+    return number_rows_bounded(snap.select("id", "asset_id", "price_usd", "symbol"), order).select(
         "position", "price_usd", "symbol")
 
 
@@ -112,7 +116,7 @@ OVERVIEW_COLUMNS = ["rank", "name", "symbol", "price_usd", "high_24h", "low_24h"
 def market_overview(prices: DataFrame) -> DataFrame:
     """Every latest-snapshot row ordered by rank (a zero-filled rank 0 sorts first)."""
     order = [F.asc_nulls_last("rank"), *_tiebreak()]
-    numbered = number_rows(latest_snapshot(prices).select("id", "asset_id", *OVERVIEW_COLUMNS), order)
+    numbered = number_rows_bounded(latest_snapshot(prices).select("id", "asset_id", *OVERVIEW_COLUMNS), order)
     return numbered.select("position", *OVERVIEW_COLUMNS)
 
 
