@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstream.operators.asof import asof_latest
-from coinstream.operators.ordering import number_rows
+from coinstream.operators.ordering import number_rows_bounded
 from coinstream.operators.snapshot import latest_snapshot
 
 TS = "ingestion_timestamp"
@@ -29,12 +29,13 @@ def daily_candles(prices: DataFrame) -> DataFrame:
 def log_returns(prices: DataFrame) -> DataFrame:
     """Each observation after an asset's first with ``ret = ln(price / previous price)``.
 
-    Rows are numbered in (asset, time, id) order with the range-partitioned
-    numbering, which spreads even a very hot asset over balanced tasks, and
-    each row is joined to the row numbered just before it (same asset).
+    Rows are numbered in (asset, time, id) order, in one task when a count
+    proves them few and otherwise by range-partitioned numbering, which
+    spreads even a very hot asset over balanced tasks; each row is joined to
+    the row numbered just before it (same asset).
     """
     rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"))
-    seq = number_rows(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
+    seq = number_rows_bounded(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
     prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col("asset_id").alias("_prev_asset"),
                       F.col("p").alias("prev_p"))
     joined = seq.join(prev, "_seq").where(F.col("_prev_asset") == F.col("asset_id"))

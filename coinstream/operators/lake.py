@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.conform import element_reject_reason
 from coinstream.functions.text import wire_timestamp
-from coinstream.operators.ordering import number_rows
+from coinstream.operators.ordering import number_rows_bounded
 from coinstream.operators.parsing import MESSAGE_KEY, parse_messages, typed_price_columns, wire_time
 from coinstream.schemas import PRICE_VALUE_COLUMNS
 
@@ -37,7 +37,7 @@ def lake_elements(lake: DataFrame) -> DataFrame:
 def assign_element_ids(lake: DataFrame) -> DataFrame:
     """A gap-free increasing ``row_id`` for every element in (``_id``, ``pos``) order."""
     el = lake_elements(lake).select("_id", "pos", F.col("el.id").alias("asset_id"))
-    return number_rows(el, [F.asc("_id"), F.asc("pos")], name="row_id").select("_id", "pos", "row_id", "asset_id")
+    return number_rows_bounded(el, [F.asc("_id"), F.asc("pos")], name="row_id").select("_id", "pos", "row_id", "asset_id")
 
 
 def _cap_order(left: Column, right: Column) -> Column:
@@ -72,13 +72,13 @@ def _members(raw: Column) -> Column:
 def rank_churn(lake: DataFrame, source: str = "CoinGecko") -> DataFrame:
     """Assets entering and leaving the listing between consecutive live documents.
 
-    Documents are numbered in (``fetched_at``, ``_id``) order with the
-    distributed numbering, then each is joined to its predecessor on the
-    number, an equi-join that needs no single-task window.
+    Documents are numbered in (``fetched_at``, ``_id``) order (in one task
+    when a count proves them few, range-partitioned otherwise), then each is
+    joined to its predecessor on the number.
     """
     docs = lake.where((F.col("source") == source) & F.col("fetched_at").isNotNull()) \
         .select("_id", "fetched_at", _members(F.col("raw_data")).alias("members"))
-    seq = number_rows(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq")
+    seq = number_rows_bounded(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq")
     prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("members").alias("prev_members"))
     return (seq.join(prev, "seq")
             .select("_id", "fetched_at",
