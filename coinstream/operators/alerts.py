@@ -231,14 +231,15 @@ def notifications(firing: DataFrame, steps: dict[str, int], wait: int = 10, repe
     re-sent every ``repeat`` seconds.
     """
     step_of = F.create_map(*[x for k, v in steps.items() for x in (F.lit(k), F.lit(v))])
-    groups = firing.groupBy("alertname", "eval_ts").agg(
-        F.sort_array(F.collect_set(F.coalesce("instance", F.lit("")))).alias("alerts"))
-    prev = groups.select("alertname", F.timestamp_micros(
+    labels = F.coalesce("instance", F.lit(""))
+    here = firing.select("alertname", "eval_ts", labels.alias("_now"), F.lit(None).cast("string").alias("_before"))
+    after = firing.select("alertname", F.timestamp_micros(
         F.unix_micros("eval_ts") + step_of[F.col("alertname")].cast("long") * F.lit(MICROS_PER_SECOND)
-    ).alias("eval_ts"), F.col("alerts").alias("prev"))
-    j = groups.join(prev, ["alertname", "eval_ts"], "full")
-    cur = F.coalesce("alerts", F.array().cast("array<string>"))
-    before = F.coalesce("prev", F.array().cast("array<string>"))
+    ).alias("eval_ts"), F.lit(None).cast("string").alias("_now"), labels.alias("_before"))
+    j = here.unionByName(after).groupBy("alertname", "eval_ts").agg(
+        F.sort_array(F.collect_set("_now")).alias("alerts"), F.sort_array(F.collect_set("_before")).alias("prev"))
+    cur = F.col("alerts")
+    before = F.col("prev")
     changes = j.where(cur != before).select(
         "alertname", "eval_ts", cur.alias("alerts"),
         F.when(F.size(cur) == 0, F.lit("resolved")).when(F.size(before) == 0, F.lit("firing"))

@@ -72,3 +72,25 @@ def test_notifications_follow_firing_changes(spark, data_root):
         by_name.setdefault(r["alertname"], []).append(r)
     for seq in by_name.values():
         assert seq[0]["kind"] == "firing"
+
+
+def test_notifications_brute_force(spark):
+    from coinstream.operators.alerts import notifications
+    t0 = dt.datetime(2026, 1, 1)
+    minute = dt.timedelta(minutes=1)
+    # firing rows: a group that fires for 2.5 hours then resolves, and a second alert that changes members
+    rows = [("Crash", None, t0 + i * minute) for i in range(150)]
+    rows += [("Down", "a:1", t0 + i * dt.timedelta(seconds=15)) for i in range(4)]
+    rows += [("Down", "b:2", t0 + dt.timedelta(seconds=30) + i * dt.timedelta(seconds=15)) for i in range(4)]
+    firing = spark.createDataFrame(rows, "alertname string, instance string, eval_ts timestamp")
+    got = sorted((r["alertname"], r["notify_ts"], r["kind"], tuple(r["alerts"]))
+                 for r in notifications(firing, {"Crash": 60, "Down": 15}).collect())
+    wait = dt.timedelta(seconds=10)
+    want = [("Crash", t0 + wait, "firing", ("",)), ("Crash", t0 + dt.timedelta(hours=1) + wait, "repeat", ("",)),
+            ("Crash", t0 + dt.timedelta(hours=2) + wait, "repeat", ("",)),
+            ("Crash", t0 + 150 * minute + wait, "resolved", ()),
+            ("Down", t0 + wait, "firing", ("a:1",)),
+            ("Down", t0 + dt.timedelta(seconds=30) + wait, "changed", ("a:1", "b:2")),
+            ("Down", t0 + dt.timedelta(seconds=60) + wait, "changed", ("b:2",)),
+            ("Down", t0 + dt.timedelta(seconds=90) + wait, "resolved", ())]
+    assert got == sorted(want)
