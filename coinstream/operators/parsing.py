@@ -82,14 +82,22 @@ def envelope_elements(parsed: DataFrame) -> DataFrame:
     return el.select(*MESSAGE_KEY, "timestamp", F.col("env._id").alias("envelope_id"),
                      F.col("env.source").alias("source"), wire_time(F.col("env.fetched_at")).alias("fetched_at"),
                      F.col("pos").cast("int").alias("pos"), *typed_price_columns(F.col("el")),
-                     element_reject_reason(F.col("el")).alias("reason"))
+                     element_reject_reason(F.col("el")).alias("reason"),
+                     wire_time(F.col("el.ingestion_timestamp")).alias("element_ts"))
 
 
-def stream_price_rows(parsed: DataFrame, load_ts: Column | None = None) -> DataFrame:
-    """Stored rows of the NULL-keeping load: storable elements stamped with the load time."""
+def stream_price_rows(parsed: DataFrame, load_ts: Column | None = None, stamp: str = "load") -> DataFrame:
+    """Stored rows of the NULL-keeping load: storable elements with their ``ingestion_timestamp``.
+
+    ``stamp="load"`` stamps every row with the load time, so a snapshot is
+    one load. ``stamp="event"`` uses market time instead: the element's own
+    time (backfill points carry one), else the envelope's fetch time, else the
+    load time, so backfilled history lands where it belongs.
+    """
     rows = envelope_elements(parsed).where(F.col("reason").isNull())
-    stamp = load_ts if load_ts is not None else F.current_timestamp()
-    return rows.select(*MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, stamp.alias("ingestion_timestamp"))
+    loaded = load_ts if load_ts is not None else F.current_timestamp()
+    ts = loaded if stamp == "load" else F.coalesce(F.col("element_ts"), F.col("fetched_at"), loaded)
+    return rows.select(*MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, ts.alias("ingestion_timestamp"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

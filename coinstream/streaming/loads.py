@@ -49,25 +49,29 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
+def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, stamp: str = "load") -> None:
     """Load one micro-batch keeping NULLs; rejected rows and faulty messages go to quarantine."""
     parsed = P.parse_messages(spread_for_cpu(batch)).persist()
     load_ts = F.lit(_load_time()).cast("timestamp")
-    write_batch(P.stream_price_rows(parsed, load_ts), target, batch_id)
+    write_batch(P.stream_price_rows(parsed, load_ts, stamp), target, batch_id)
     write_batch(P.quarantine(parsed), quarantine, batch_id)
     parsed.unpersist()
 
 
 def start_stream_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
                       fmt: str = "parquet", options: dict | None = None, available_now: bool = False,
-                      interval: str | None = None, dedupe: bool = False) -> StreamingQuery:
-    """Continuous NULL-keeping load; with ``dedupe`` re-published envelopes are dropped first."""
+                      interval: str | None = None, dedupe: bool = False, stamp: str = "load") -> StreamingQuery:
+    """Continuous NULL-keeping load; with ``dedupe`` re-published envelopes are dropped first.
+
+    ``stamp`` chooses load time (``"load"``) or market time (``"event"``) for
+    ``ingestion_timestamp``.
+    """
     stream = read_messages(spark, source, fmt, options)
     if dedupe:
         from coinstream.streaming.state import dedupe_messages
 
         stream = dedupe_messages(stream, keep_value=True)
-    return _start(stream, lambda df, bid: stream_load_batch(df, bid, target, quarantine),
+    return _start(stream, lambda df, bid: stream_load_batch(df, bid, target, quarantine, stamp),
                   checkpoint, available_now, interval)
 
 

@@ -107,3 +107,16 @@ def test_drain_rejects_and_loaded_cover_all_elements(spark, data_root):
     assert skipped == rows.where(F.col("reason").isNotNull()).count()
     usable = parsed.where(F.col("fault").isNull()).agg(F.sum("elements")).first()[0]
     assert rows.count() == usable
+
+
+def test_event_stamping_puts_backfill_points_at_market_time(spark):
+    # made-up envelopes: one live snapshot and one backfill point with its own time
+    values = [
+        '{"_id": "a", "source": "CoinGecko", "fetched_at": "2026-01-05 10:00:00", "raw_data": [{"id": "x"}]}',
+        '{"_id": "b", "source": "CoinGecko-Backfill", "fetched_at": "2026-01-01 08:30:00.250000", '
+        '"raw_data": [{"id": "bitcoin", "ingestion_timestamp": "2026-01-01 08:30:00.250000"}]}',
+    ]
+    parsed = P.parse_messages(_messages(spark, values))
+    import datetime as dt
+    got = {r["asset_id"]: r["ingestion_timestamp"] for r in P.stream_price_rows(parsed, stamp="event").collect()}
+    assert got == {"x": dt.datetime(2026, 1, 5, 10), "bitcoin": dt.datetime(2026, 1, 1, 8, 30, 0, 250000)}
