@@ -25,7 +25,14 @@ def high_water_mark(prices: DataFrame) -> DataFrame:
 
 
 def last_load_time(prices: DataFrame) -> Column:
-    """The newest load time as a scalar subquery, evaluated once per query."""
+    """The newest load time as a scalar subquery, evaluated once per query.
+
+    On the date-partitioned layout the newest date comes from the partition
+    column first, so only that date's files are scanned for the maximum.
+    """
+    if "snapshot_date" in prices.columns:
+        last_day = prices.agg(F.max("snapshot_date")).scalar()
+        return prices.where(F.col("snapshot_date") == last_day).agg(F.max(TS)).scalar()
     return prices.agg(F.max(TS)).scalar()
 
 

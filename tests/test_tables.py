@@ -28,3 +28,16 @@ def test_direction_model_out_of_sample(spark, data_root):
                     F.avg("went_up").alias("up_rate")).first()
     assert stats["n"] > 100 and 0 <= stats["lo"] <= stats["hi"] <= 1 and stats["bad"] == 0
     assert stats["acc"] >= min(stats["up_rate"], 1 - stats["up_rate"])
+
+
+def test_latest_snapshot_on_partitioned_layout(spark, data_root, scratch):
+    from coinstream.operators import snapshot as S
+    base = f"{data_root}/sf0.01"
+    root = f"{scratch}/prices"
+    tables.publish_prices(spark, base, root)
+    stored = read_current(spark, root)
+    flat = spark.read.parquet(f"{base}/price_rows.parquet")
+    got = sorted(r["id"] for r in S.latest_snapshot(stored).collect())
+    assert got == sorted(r["id"] for r in S.latest_snapshot(flat).collect())
+    plan = S.latest_snapshot(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
