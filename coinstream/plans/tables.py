@@ -28,9 +28,8 @@ def rebuild_lake_job(spark: SparkSession, base: str, root: str, quarantine_root:
     """Rebuild the price table from the lake, partitioned by day of market time, quarantining rejects."""
     rows = L.rebuild_elements(read_table(spark, base, "lake_documents")).persist()
     good = rows.where(F.col("reason").isNull()).drop("reason").withColumn("day", F.to_date("ingestion_timestamp"))
-    write_version(good.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "day",
-                                          "ingestion_timestamp").sortWithinPartitions("day", "ingestion_timestamp"),
-                  root, ["day"])
+    write_version(good.repartitionByRange("day", "ingestion_timestamp").sortWithinPartitions(
+        "day", "ingestion_timestamp"), root, ["day"])
     write_version(rows.where(F.col("reason").isNotNull()).select("envelope_id", "pos", "reason"), quarantine_root)
     rows.unpersist()
 

@@ -2,7 +2,7 @@
 
 Rows are range-partitioned on (load date, load time) so every task writes a
 contiguous slice of time: a busy date is split across tasks instead of
-landing in one, while files stay few and large. Inside each file rows are
+landing in one, while adaptive execution keeps files few and large. Inside each file rows are
 sorted by load time, then symbol, so Parquet row-group statistics prune
 time-range, latest-snapshot and symbol lookups.
 """
@@ -22,9 +22,12 @@ def with_snapshot_date(prices: DataFrame) -> DataFrame:
 
 
 def layout_prices(prices: DataFrame, partitions: int | None = None) -> DataFrame:
-    n = partitions or int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (with_snapshot_date(prices).repartitionByRange(n, "snapshot_date", TS)
-            .sortWithinPartitions("snapshot_date", TS, "symbol"))
+    """Range-partitioned on (date, time) and sorted; without an explicit ``partitions`` the
+    adaptive executor sizes the output partitions (and so the files) from the data."""
+    dated = with_snapshot_date(prices)
+    ranged = (dated.repartitionByRange(partitions, "snapshot_date", TS) if partitions
+              else dated.repartitionByRange("snapshot_date", TS))
+    return ranged.sortWithinPartitions("snapshot_date", TS, "symbol")
 
 
 def write_prices(prices: DataFrame, root: str, partitions: int | None = None) -> str:
