@@ -60,13 +60,14 @@ def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine:
 
 def start_stream_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
                       fmt: str = "parquet", options: dict | None = None, available_now: bool = False,
-                      interval: str | None = None, dedupe: bool = False, stamp: str = "load") -> StreamingQuery:
+                      interval: str | None = None, dedupe: bool = False, stamp: str = "load",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuous NULL-keeping load; with ``dedupe`` re-published envelopes are dropped first.
 
     ``stamp`` chooses load time (``"load"``) or market time (``"event"``) for
     ``ingestion_timestamp``.
     """
-    stream = read_messages(spark, source, fmt, options)
+    stream = read_messages(spark, source, fmt, options, max_files_per_trigger)
     if dedupe:
         from coinstream.streaming.state import dedupe_messages
 
@@ -96,9 +97,10 @@ def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str,
 
 
 def start_drain_load(spark: SparkSession, source: str, target: str, rejects: str, stats: str, checkpoint: str,
-                     fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
+                     fmt: str = "parquet", options: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Bounded catch-up: everything after the committed position (all on a first run), then stop."""
     opts = {"startingOffsets": "earliest", **(options or {})} if fmt == "kafka" else options
-    stream = read_messages(spark, source, fmt, opts)
+    stream = read_messages(spark, source, fmt, opts, max_files_per_trigger)
     return _start(stream, lambda df, bid: drain_load_batch(df, bid, target, rejects, stats),
                   checkpoint, True, None)

@@ -120,3 +120,38 @@ def test_event_stamping_puts_backfill_points_at_market_time(spark):
     import datetime as dt
     got = {r["asset_id"]: r["ingestion_timestamp"] for r in P.stream_price_rows(parsed, stamp="event").collect()}
     assert got == {"x": dt.datetime(2026, 1, 5, 10), "bitcoin": dt.datetime(2026, 1, 1, 8, 30, 0, 250000)}
+
+
+def _split_topic(spark, src, folder, parts):
+    msgs = spark.read.parquet(src).withColumn("_k", F.col("offset") % parts)
+    for k in range(parts):
+        msgs.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{folder}/part{k}")
+
+
+def test_stream_over_several_batches_equals_batch(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01/topic_messages.parquet"
+    _split_topic(spark, src, f"{scratch}/topic", 3)
+    loads.start_stream_load(spark, f"{scratch}/topic/*", f"{scratch}/p", f"{scratch}/q", f"{scratch}/ck",
+                            available_now=True, max_files_per_trigger=1).awaitTermination()
+    out = spark.read.parquet(f"{scratch}/p")
+    assert out.select("batch_id").distinct().count() == 3
+    cols = [c for c in loads.LOADED_DDL.split(", ")]
+    names = [c.split()[0] for c in cols if not c.startswith("ingestion_timestamp")]
+    want = P.stream_price_rows(P.parse_messages(spark.read.parquet(src))).select(names)
+    assert out.select(names).exceptAll(want).count() == 0 and want.exceptAll(out.select(names)).count() == 0
+
+
+def test_drain_resumes_after_committed_position(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01/topic_messages.parquet"
+    _split_topic(spark, src, f"{scratch}/all", 2)
+    import shutil
+    shutil.copytree(f"{scratch}/all/part0", f"{scratch}/topic/part0")
+    args = (f"{scratch}/p", f"{scratch}/r", f"{scratch}/s", f"{scratch}/ck")
+    loads.start_drain_load(spark, f"{scratch}/topic/*", *args).awaitTermination()
+    first = spark.read.parquet(f"{scratch}/p").count()
+    shutil.copytree(f"{scratch}/all/part1", f"{scratch}/topic/part1")
+    loads.start_drain_load(spark, f"{scratch}/topic/*", *args).awaitTermination()
+    loads.start_drain_load(spark, f"{scratch}/topic/*", *args).awaitTermination()
+    out = spark.read.parquet(f"{scratch}/p")
+    parsed = P.parse_messages(spark.read.parquet(src), numbers="string", null_element_faults=True)
+    assert 0 < first < out.count() == P.drain_elements(parsed).where(F.col("reason").isNull()).count()
