@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from coinstream.plans import backfill, lake, tables
+from coinstream.plans import backfill, tables
 from coinstream.sinks.tables import read_current
 from coinstream.sources.logs import read_log_files
 from coinstream.streaming import relay
