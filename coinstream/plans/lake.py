@@ -101,3 +101,14 @@ SELECT 'price_rows', (SELECT now FROM n) - INTERVAL 365 DAY,
        count(*) FILTER (WHERE NOT coalesce(ingestion_timestamp < (SELECT now FROM n) - INTERVAL 365 DAY, false)),
        count(*) FILTER (WHERE coalesce(ingestion_timestamp < (SELECT now FROM n) - INTERVAL 365 DAY, false))
 FROM price_rows"""
+
+RANK_CHURN_SQL = """
+WITH d AS (SELECT _id, fetched_at,
+                  list_sort(list_distinct(list_filter(list_transform(raw_data, lambda e: e.id), lambda x: x IS NOT NULL)))
+                    AS members
+           FROM lake_documents WHERE source = 'CoinGecko' AND fetched_at IS NOT NULL),
+s AS (SELECT *, lag(members) OVER (ORDER BY fetched_at, _id) AS prev FROM d)
+SELECT _id, fetched_at,
+       list_sort(list_filter(members, lambda x: NOT list_contains(prev, x))) AS entered,
+       list_sort(list_filter(prev, lambda x: NOT list_contains(members, x))) AS "left"
+FROM s WHERE prev IS NOT NULL"""

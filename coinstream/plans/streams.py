@@ -64,3 +64,18 @@ def stream_service_down_states(spark: SparkSession, base: str) -> DataFrame:
     state.start_service_down(spark, table_path(base, "health_samples"), f"{run}/store", f"{run}/checkpoint",
                              available_now=True).awaitTermination()
     return current_rows(spark, f"{run}/store/states", ["eval_ts", "job", "instance"], state.SERVICE_DOWN_DDL)
+
+
+# DuckDB statements of the final tables the streaming jobs converge to.
+STREAM_LOAD_RATE_SQL = """
+SELECT date_trunc('minute', ingestion_timestamp) AS window_start, count(*) AS rows
+FROM price_rows WHERE ingestion_timestamp IS NOT NULL GROUP BY 1"""
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp",
+                  CASE WHEN json_valid(try(decode(value))) THEN json_extract_string(decode(value), '$._id') END AS envelope_id
+           FROM topic_messages),
+f AS (SELECT *, min("timestamp") OVER (PARTITION BY envelope_id) AS first_ts,
+             row_number() OVER (PARTITION BY envelope_id ORDER BY "timestamp", "partition", "offset") AS k FROM m)
+SELECT "partition", "offset", envelope_id, "timestamp" FROM f
+WHERE envelope_id IS NULL OR k = 1 OR "timestamp" > first_ts + INTERVAL 1 HOUR"""

@@ -54,3 +54,7 @@ def load_quote_feed_job(spark: SparkSession, base: str, root: str) -> int:
     n = rows.count()
     rows.unpersist()
     return n
+
+
+WRITE_PRICES_PARTITIONED_SQL = """
+SELECT *, CAST(ingestion_timestamp AS DATE) AS snapshot_date FROM price_rows"""

@@ -2,13 +2,19 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from coinstream.operators import alerts as A
 from coinstream.operators import parsing as P
+from coinstream.plans import alerts as AL
+from coinstream.plans import lake as LK
 from coinstream.plans import streams
+from coinstream.plans import tables as TB
 from coinstream.sinks.versioned import current_rows
 from coinstream.streaming import state
+from tests.compare import assert_same_rows, duck
 
 
 def _utc(ts):
@@ -92,3 +98,17 @@ def test_deduped_stream_load_skips_repeats(spark, data_root, scratch):
     full = P.stream_price_rows(P.parse_messages(spark.read.parquet(f"{base}/topic_messages.parquet")))
     keys = spark.createDataFrame(sorted(kept), "partition int, offset bigint")
     assert spark.read.parquet(f"{scratch}/p").count() == full.join(keys, ["partition", "offset"]).count()
+
+SQL_CASES = [
+    (streams.stream_load_rate, streams.STREAM_LOAD_RATE_SQL),
+    (streams.stream_dedupe_messages, streams.STREAM_DEDUPE_MESSAGES_SQL),
+    (streams.stream_service_down_states, AL.SERVICE_DOWN_ALERT_SQL),
+    (TB.write_prices_partitioned, TB.WRITE_PRICES_PARTITIONED_SQL),
+    (LK.rank_churn, LK.RANK_CHURN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_final_tables_match_sql(spark, data_root, job, sql):
+    base = f"{data_root}/sf0.01"
+    assert_same_rows(job(spark, base), duck(base), sql)
