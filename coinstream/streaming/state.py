@@ -97,14 +97,18 @@ def first_copy_filter(window: dt.timedelta = DEDUPE_WINDOW,
     and needs no package installed there.
     """
     def keep(key, batches, state: GroupState):
-        rows = pd.concat(list(batches)).sort_values(["timestamp", "partition", "offset"], kind="stable")
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
         if state.exists:
             first = pd.Timestamp(state.get[0])
             kept = rows[rows["timestamp"] > first + window]
         else:
             first = rows["timestamp"].iloc[0]
-            later = rows.iloc[1:]
-            kept = pd.concat([rows.iloc[:1], later[later["timestamp"] > first + window]])
+            mask = (rows["timestamp"] > first + window).to_numpy().copy()
+            mask[0] = True
+            kept = rows[mask]
             state.update((first.to_pydatetime(), True))
         yield kept[list(columns)]
     return keep
