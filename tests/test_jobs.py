@@ -73,3 +73,28 @@ def test_range_backfill_job_writes_one_envelope_per_point(spark, data_root, scra
     assert written.where(F.size("raw_data") != 1).count() == 0
     assert written.where(F.col("fetched_at") != F.col("raw_data")[0]["ingestion_timestamp"]).count() == 0
     assert written.select("_id").distinct().count() == written.count()
+
+
+def test_rebuild_job_writes_rows_and_quarantine(spark, data_root, scratch):
+    from coinstream.operators import lake as L
+    base = f"{data_root}/odd"
+    tables.rebuild_lake_job(spark, base, f"{scratch}/prices", f"{scratch}/quarantine")
+    rows = L.rebuild_elements(spark.read.parquet(f"{base}/lake_documents.parquet"))
+    good = read_current(spark, f"{scratch}/prices")
+    bad = read_current(spark, f"{scratch}/quarantine")
+    assert good.count() == rows.where("reason IS NULL").count()
+    assert bad.count() == rows.where("reason IS NOT NULL").count()
+    assert good.where(F.col("day") != F.to_date("ingestion_timestamp")).count() == 0
+
+
+def test_quote_load_job_and_newest_relay(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    n = tables.load_quote_feed_job(spark, base, f"{scratch}/quotes")
+    assert n == read_current(spark, f"{scratch}/quotes").count() == spark.read.parquet(
+        f"{base}/asset_quotes.parquet").count()
+    docs = spark.read.parquet(f"{base}/lake_documents.parquet")
+    relay.relay_newest(docs, f"{scratch}/topic")
+    relay.relay_newest(docs, f"{scratch}/topic")
+    sent = [json.loads(bytes(r["value"]).decode())["_id"] for r in spark.read.parquet(f"{scratch}/topic").collect()]
+    newest = max(r["_id"] for r in docs.select("_id").collect())
+    assert sent == [newest, newest]
