@@ -130,11 +130,13 @@ def _service_down_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     A sample at ``ts`` changes values at ticks in ``[ts, ts + lookback)`` and
     states up to ``hold`` later; ticks after the previous end are new. Those
     ticks are recomputed from stored samples reaching back one lookback plus
-    one hold, and written as this batch's version of them.
+    one hold (the sample store is partitioned by day, so only the days
+    touched are read), and written as this batch's version of them.
     """
     spark = batch.sparkSession
     batch = batch.persist()
-    write_batch(batch, f"{store}/samples", batch_id)
+    (batch.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day")
+     .parquet(f"{store}/samples/batch_id={batch_id}"))
     span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if span["lo"] is None:
         batch.unpersist()
@@ -149,8 +151,9 @@ def _service_down_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     start = lo_tick if previous is None else min(lo_tick, previous + step)
     first_needed = start - dt.timedelta(seconds=LOOKBACK + HOLD)
     samples = spark.read.parquet(f"{store}/samples").where(
-        (F.col("batch_id") <= batch_id) & (F.col("ts") > F.lit(first_needed)) & (F.col("ts") <= F.lit(end)))
-    states = A.service_down(samples.drop("batch_id"), start - dt.timedelta(seconds=HOLD), end)
+        (F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(first_needed.date()))
+        & (F.col("ts") > F.lit(first_needed)) & (F.col("ts") <= F.lit(end)))
+    states = A.service_down(samples.drop("batch_id", "day"), start - dt.timedelta(seconds=HOLD), end)
     write_batch(states.where(F.col("eval_ts") >= F.lit(start)), f"{store}/states", batch_id)
     write_batch(spark.createDataFrame([(end,)], "end timestamp"), f"{store}/progress", batch_id)
     batch.unpersist()
