@@ -39,9 +39,11 @@ def test_asof_matches_brute_force_with_hot_key(spark):
     rdf = spark.createDataFrame(refs, "key string, t long, o int, v double").withColumn(
         "t", F.timestamp_seconds("t"))
     pdf = spark.createDataFrame(probes, "pid int, key string, t long").withColumn("t", F.timestamp_seconds("t"))
-    got = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found", chunks=6).collect()}
+    got = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found", chunks=6,
+                                                      small_limit=None).collect()}
+    small = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found").collect()}
     want = {}
     for pid, key, t in probes:
         cands = [(rt, ro, v) for k, rt, ro, v in refs if k == key and rt <= t]
         want[pid] = max(cands)[2] if cands else None
-    assert got == want
+    assert got == want == small
