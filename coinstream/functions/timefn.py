@@ -38,7 +38,3 @@ def ceil_to(ts: Column, step_seconds: int) -> Column:
     """``ts`` rounded up to a multiple of ``step_seconds`` since the epoch."""
     step = step_seconds * MICROS_PER_SECOND
     return F.timestamp_micros(F.ceil(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))
-
-
-def plus_seconds(ts: Column, seconds) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + (F.lit(seconds) * F.lit(MICROS_PER_SECOND)).cast("long"))

@@ -24,10 +24,3 @@ def read_batches(spark: SparkSession, target: str, ddl: str, fmt: str = "parquet
     if path.startswith("/") and not os.path.isdir(path):
         return spark.createDataFrame([], ddl)
     return spark.read.format(fmt).load(target)
-
-
-def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
