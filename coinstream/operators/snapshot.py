@@ -83,10 +83,14 @@ def price_history(prices: DataFrame, symbols: Sequence[str] | None = None, start
     """Price series of the selected symbols between ``start`` and ``end`` (both inclusive).
 
     ``end`` defaults to the newest load time and ``start`` to three hours before it.
+    On the date-partitioned layout only the dates in range are read.
     """
     end_c = F.lit(end).cast("timestamp") if end is not None else last_load_time(prices)
     start_c = F.lit(start).cast("timestamp") if start is not None else end_c - F.expr("INTERVAL 3 HOURS")
-    rows = filter_symbols(prices, symbols).where(F.col(TS).between(start_c, end_c))
+    in_range = F.col(TS).between(start_c, end_c)
+    if "snapshot_date" in prices.columns:
+        in_range = in_range & F.col("snapshot_date").between(F.to_date(start_c), F.to_date(end_c))
+    rows = filter_symbols(prices, symbols).where(in_range)
     return rows.select("id", F.col(TS).alias("time"), F.col("price_usd").alias("value"),
                        F.col("symbol").alias("metric")).orderBy("time", "id")
 

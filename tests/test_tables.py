@@ -41,3 +41,25 @@ def test_latest_snapshot_on_partitioned_layout(spark, data_root, scratch):
     assert got == sorted(r["id"] for r in S.latest_snapshot(flat).collect())
     plan = S.latest_snapshot(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
+
+
+def test_price_history_prunes_dates_on_partitioned_layout(spark, data_root, scratch):
+    from coinstream.operators import snapshot as S
+    root = f"{scratch}/prices"
+    tables.publish_prices(spark, f"{data_root}/sf0.01", root)
+    stored = read_current(spark, root)
+    plan = S.price_history(stored, ["btc"], start="2026-01-06 00:00:00", end="2026-01-06 03:00:00") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "PartitionFilters" in plan
+    assert "snapshot_date" in plan.split("PartitionFilters", 1)[1][:300]
+
+
+def test_batch_plans_stay_in_the_jvm(spark, data_root):
+    from coinstream.plans import alerts, analytics, backfill, dashboard, lake
+    base = f"{data_root}/sf0.01"
+    jobs = [dashboard.market_dominance, dashboard.current_prices, dashboard.price_history, lake.top_universe,
+            lake.relay_lake_to_topic, backfill.auto_backfill_gaps, backfill.gap_repair_coverage,
+            alerts.service_down_alert, alerts.alert_transitions, analytics.market_cube, analytics.one_hour_drop_alert]
+    for job in jobs:
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
