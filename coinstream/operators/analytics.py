@@ -35,7 +35,7 @@ def log_returns(prices: DataFrame) -> DataFrame:
     the row numbered just before it (same asset).
     """
     rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"))
-    seq = number_rows_bounded(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
+    seq = number_rows_bounded(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq", upper_bound=prices)
     prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col("asset_id").alias("_prev_asset"),
                       F.col("p").alias("prev_p"))
     joined = seq.join(prev, "_seq").where(F.col("_prev_asset") == F.col("asset_id"))
@@ -108,7 +108,8 @@ def one_hour_drops(prices: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows whose price fell more than ``threshold`` percent from the asset's price one hour earlier."""
     rows = priced(prices).select("id", "asset_id", TS, "price_usd")
     probes = rows.withColumn("_probe_ts", F.col(TS) - F.expr("INTERVAL 1 HOUR"))
-    found = asof_latest(probes, rows, ["asset_id"], "_probe_ts", TS, "id", "price_usd", "price_1h_ago")
+    found = asof_latest(probes, rows, ["asset_id"], "_probe_ts", TS, "id", "price_usd", "price_1h_ago",
+                        upper_bound=prices.unionAll(prices))
     drop = (F.col("price_1h_ago").cast("double") - F.col("price_usd").cast("double")) \
         / F.col("price_1h_ago").cast("double") * 100
     return found.select("id", "asset_id", TS, "price_usd", "price_1h_ago", drop.alias("drop_pct")).where(

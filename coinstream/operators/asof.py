@@ -17,18 +17,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstream.operators.ordering import SMALL_ROWS
+from coinstream.operators.ordering import SMALL_ROWS, is_small
 from coinstream.session import materialize
 
 
 def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_ts: str, ref_ts: str,
                 ref_tiebreak: str, ref_value: str, out: str, chunks: int | None = None,
-                small_limit: int | None = SMALL_ROWS) -> DataFrame:
+                small_limit: int | None = SMALL_ROWS, upper_bound: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``ref_value`` of the newest ``refs`` row with ``ref_ts <= probe_ts`` (ties: greatest
     ``ref_tiebreak``), matched on ``keys``; NULL when there is none. Probe rows keep all their columns.
 
-    When a count proves the unioned rows at most ``small_limit``, they are
-    scanned per key in one ordered window without chunking."""
+    When a count proves the unioned rows at most ``small_limit`` (``upper_bound``,
+    if given, is a table with at least as many rows, counted from metadata),
+    they are scanned per key in one ordered window without chunking."""
     keys = list(keys)
     n = chunks or int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     payload = F.struct(F.col(ref_ts).alias("t"), F.col(ref_tiebreak).alias("o"), F.col(ref_value).alias("v"))
@@ -42,7 +43,7 @@ def asof_latest(probes: DataFrame, refs: DataFrame, keys: Sequence[str], probe_t
     probe_type = p.schema["_probe"].dataType
     scan_order = ["_time", "_kind", "_order"]
     both = r.withColumn("_probe", F.lit(None).cast(probe_type)).unionByName(p)
-    if small_limit is not None and both.count() <= small_limit:
+    if small_limit is not None and is_small(both, small_limit, upper_bound):
         found = F.last("_ref", ignorenulls=True).over(
             Window.partitionBy(*keys).orderBy(*scan_order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return both.withColumn("_found", found).where(F.col("_kind") == 1).select(

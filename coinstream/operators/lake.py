@@ -78,7 +78,7 @@ def rank_churn(lake: DataFrame, source: str = "CoinGecko") -> DataFrame:
     """
     docs = lake.where((F.col("source") == source) & F.col("fetched_at").isNotNull()) \
         .select("_id", "fetched_at", _members(F.col("raw_data")).alias("members"))
-    seq = number_rows_bounded(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq")
+    seq = number_rows_bounded(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq", upper_bound=lake)
     prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("members").alias("prev_members"))
     return (seq.join(prev, "seq")
             .select("_id", "fetched_at",

@@ -47,3 +47,10 @@ def test_asof_matches_brute_force_with_hot_key(spark):
         cands = [(rt, ro, v) for k, rt, ro, v in refs if k == key and rt <= t]
         want[pid] = max(cands)[2] if cands else None
     assert got == want == small
+
+
+def test_small_check_uses_the_upper_bound_table(spark):
+    from coinstream.operators.ordering import is_small
+    big = spark.range(50)
+    small = big.where("id < 3")
+    assert is_small(small, 10) and not is_small(small, 10, upper_bound=big) and is_small(small, 100, upper_bound=big)
