@@ -117,11 +117,14 @@ def one_hour_drops(prices: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def market_cube(prices: DataFrame) -> DataFrame:
-    """Rows, mean price, largest cap and summed volume by day and asset, with every subtotal."""
+    """Rows, mean price, largest cap and summed volume by day and asset, with every subtotal.
+
+    The mean is taken over the exact decimals, so it does not depend on summation order.
+    """
     rows = prices.where(F.col(TS).isNotNull()).withColumn("day", F.to_date(TS))
     return rows.cube("day", "asset_id").agg(
         F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("rows"),
-        F.avg(F.col("price_usd").cast("double")).alias("avg_price"), F.max("market_cap_usd").alias("max_cap"),
+        F.avg("price_usd").cast("double").alias("avg_price"), F.max("market_cap_usd").alias("max_cap"),
         F.sum("volume_24h_usd").alias("total_volume")).select(
         "level", "day", "asset_id", "rows", "avg_price", "max_cap", "total_volume")
 

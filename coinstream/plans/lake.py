@@ -82,8 +82,9 @@ WHERE position <= 100"""
 
 LAKE_TOPIC_RECONCILIATION_SQL = """
 WITH l AS (SELECT DISTINCT _id AS envelope_id FROM lake_documents WHERE _id IS NOT NULL),
-t AS (SELECT json_extract_string(try(decode(value)), '$._id') AS envelope_id, count(*) AS n
-      FROM topic_messages WHERE json_valid(try(decode(value))) GROUP BY 1 HAVING envelope_id IS NOT NULL)
+t AS (SELECT CASE WHEN json_valid(try(decode(value))) THEN json_extract_string(decode(value), '$._id') END
+             AS envelope_id, count(*) AS n
+      FROM topic_messages GROUP BY 1 HAVING envelope_id IS NOT NULL)
 SELECT coalesce(l.envelope_id, t.envelope_id) AS envelope_id, l.envelope_id IS NOT NULL AS in_lake,
        coalesce(t.n, 0) AS topic_copies,
        CASE WHEN coalesce(t.n, 0) >= 2 THEN 'repeated' WHEN l.envelope_id IS NOT NULL AND t.n = 1 THEN 'relayed'
