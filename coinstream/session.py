@@ -80,4 +80,4 @@ def materialize(df, name: str):
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
