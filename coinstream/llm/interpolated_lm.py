@@ -28,6 +28,7 @@ from coinstream.session import materialize
 COMMON = 4e-6
 COMMON_PAIR = 4e-6
 BUCKETS = 24
+_UNSEEN, _RARE = 127, 126  # frequency levels of words without uses in the estimates, and of words that are not common
 END = mix(np.array([0xE0D], U64))[0]  # stands for the end of a text
 
 
@@ -83,9 +84,11 @@ def _pair_codes(known: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return context, np.where((context >= 0) & (known >= 0), context << 32 | known, -1)
 
 
-def _count_pairs(batches, model):
-    own = model.value
+def _count_pairs(batches, model, levels):
+    """Uses of pairs of common words; all other tokens are counted by context bucket and frequency level of the word."""
+    own, level = model.value, np.append(levels.value, _RARE)
     index = pd.Index(own.words)
+    keys = ["pair", "bucket", "level"]
     for batch in batches:
         for part in slices(batch, limit=8 << 20):
             found = []
@@ -93,13 +96,11 @@ def _count_pairs(batches, model):
                 tokens, bounds = tokens_of(hash_words(piece.column("text")))
                 known = index.get_indexer(tokens.view(np.int64))
                 context, pair = _pair_codes(known, bounds)
-                back = np.repeat(piece.column("held_back").to_numpy(zero_copy_only=False), np.diff(bounds))
-                # rare words after a common context matter to its weights too: they are counted as word -1
-                code = np.where(pair >= 0, pair, np.maximum(context, -1) << 32 | 0xFFFFFFFF)
-                code = np.where(context < 0, -1, code)
-                found.append(pd.DataFrame({"pair": code, "n": 1 - back, "back": back.astype(np.int64)}).groupby("pair", sort=False).sum())
+                back = np.repeat(piece.column("held_back").to_numpy(zero_copy_only=False), np.diff(bounds)).astype(np.int64)
+                rows = pd.DataFrame({"pair": pair, "bucket": own.bucket(context), "level": level[known], "n": 1 - back, "back": back})
+                found.append(rows.groupby(keys, sort=False).sum())
             if found:
-                yield pa.RecordBatch.from_pandas(pd.concat(found).groupby("pair", sort=False).sum().reset_index(), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(pd.concat(found).groupby(keys, sort=False).sum().reset_index(), preserve_index=False)
 
 
 def learn_weights(p: np.ndarray, n: np.ndarray, bucket: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -132,28 +133,37 @@ def train_mixture(documents: DataFrame) -> tuple[MixtureModel, DataFrame]:
     common = counted.where((F.col("n") + F.col("back")) >= COMMON * tokens).toPandas().sort_values("word")
     model = MixtureModel(common["word"].to_numpy(), (common["n"] + common["back"]).to_numpy(), tokens, distinct)
 
-    share = documents.sparkSession.sparkContext.broadcast(model)
-    pairs = rows.mapInArrow(partial(_count_pairs, model=share), "pair long, n long, back long").groupBy("pair").agg(
-        F.sum("n").alias("n"), F.sum("back").alias("back")).where(
-        ((F.col("n") + F.col("back")) >= COMMON_PAIR * tokens) | (F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)) == 0xFFFFFFFF)).toPandas()
-    code, n, back = (pairs[c].to_numpy() for c in ("pair", "n", "back"))
-    context, word = code >> 32, code & 0xFFFFFFFF
-    real = word != 0xFFFFFFFF
+    # frequency level k: a word that makes up about 2 ** (-k / 2) of the tokens the estimates see
+    seen = common["n"].to_numpy()
+    levels = np.where(seen > 0, np.round(-2 * np.log2(np.maximum(seen, 1) / max(kept, 1))), _UNSEEN).astype(np.int64)
+    context = documents.sparkSession.sparkContext
+    uses = rows.mapInArrow(partial(_count_pairs, model=context.broadcast(model), levels=context.broadcast(levels)),
+                           "pair long, bucket long, level long, n long, back long")
+    total = [F.sum("n").alias("n"), F.sum("back").alias("back")]
+    by_pair = uses.groupBy("pair", "bucket", "level").agg(*total)
+    pair = F.when(F.col("n") + F.col("back") >= COMMON_PAIR * tokens, F.col("pair")).otherwise(F.lit(-1))
+    pairs = by_pair.withColumn("pair", pair).groupBy("pair", "bucket", "level").agg(*total).toPandas()
+    code, bucket, level, n, back = (pairs[c].to_numpy() for c in ("pair", "bucket", "level", "n", "back"))
+    real = code >= 0
 
     def shares(uses):
-        total = np.bincount(context[real], weights=uses[real], minlength=len(common) + 1)
-        return uses[real] / np.maximum(total[context[real]], 1)
+        per_context = np.bincount(code[real] >> 32, weights=uses[real], minlength=len(common) + 1)
+        return uses[real] / np.maximum(per_context[code[real] >> 32], 1)
 
-    # what follows a common context: common pairs one by one, other words through their typical frequency
-    single = np.append(common["n"].to_numpy(), 0) / max(kept, 1)
     rare = counted.where((F.col("n") + F.col("back")) < COMMON * tokens).agg(
-        F.sum(F.col("back") * F.log(F.col("n") + 0.5)), F.sum("back")).first()
-    typical = np.exp(rare[0] / rare[1]) / max(kept, 1) if rare[1] else 0.0
+        F.sum("back"), F.sum(F.when(F.col("n") == 0, F.col("back"))),
+        F.sum(F.when(F.col("n") > 0, F.col("back") * F.log(F.col("n"))))).first()
+    rare_uses, never, logs = (x or 0 for x in rare)
+    typical = np.exp(logs / (rare_uses - never)) / max(kept, 1) if rare_uses > never else 0.0
     p = np.zeros((len(code), 3))
     p[real, 0] = shares(n)
-    p[:, 1] = np.where(real, single[np.where(real, word, -1)], typical)
+    p[:, 1] = np.where(level == _UNSEEN, 0.0, np.where(level == _RARE, typical, 2.0 ** (-level / 2)))
     p[:, 2] = 1 / (distinct + 1)
-    model.weights = learn_weights(p, back.astype(float), model.bucket(np.where(code == -1, -1, context)))
+    unseen = p[level == _RARE] * [1, 0, 1]  # rare words are partly seen, partly new to the estimates
+    part = never / rare_uses if rare_uses else 1.0
+    model.weights = learn_weights(np.concatenate([p, unseen]),
+                                  np.concatenate([back * np.where(level == _RARE, 1 - part, 1.0), back[level == _RARE] * part]),
+                                  np.concatenate([bucket, bucket[level == _RARE]]))
     order = np.argsort(code[real])
     model.pairs, model.pair_share = code[real][order], shares(n + back)[order]
     return model, counted.select("word", (F.col("n") + F.col("back")).alias("n"))

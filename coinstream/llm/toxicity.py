@@ -6,7 +6,8 @@ discount what they have counted and hand the rest to the same backoff
 distribution, made of continuation counts over both classes, so a rare
 expression says little unless one class really prefers it. A text's evidence is
 the difference of its two log-likelihoods divided by its length; a logistic curve
-fitted on texts set aside turns it into a score.
+fitted on texts set aside turns it into a score. Each distinct word of a text
+counts once, so that lines repeated a thousand times do not drown the rest.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ class ToxicityModel:
 
 
 def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points of all texts, words set apart by one blank, and the bounds of each text."""
-    plain = [f"  {' '.join(t.lower().split())} " for t in texts]
+    """Lower-case code points of each text's distinct words, set apart by one blank, and the bounds of each text."""
+    plain = [f"  {' '.join(dict.fromkeys(t.lower().split()))} " for t in texts]
     points = np.frombuffer("".join(plain).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     return points, np.append(0, np.cumsum([len(t) for t in plain])).astype(np.int64)
 
