@@ -34,6 +34,7 @@ from coinstream.llm.words import U64, hash_shingles, hash_words, mix, slices
 from coinstream.session import materialize
 
 SKETCH_BITS = 512
+_LOOK_BACK = 12
 _SEEN = 50_000  # shingle sets a task remembers to write the words of copies once
 
 
@@ -180,12 +181,16 @@ def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
         "word", "set_id", F.coalesce("component", "set_id").alias("label"))
     split = labelled.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                          F.mode("label").alias("main")).where("low != high").select("word", "main")
-    open_rows = materialize(labelled.join(split, "word").join(sketches, "set_id"), "open-words")
+    # two sets share many words; a pair is taken up at its first one, told by the few words before it
+    before = Window.partitionBy("set_id").orderBy("word").rowsBetween(-_LOOK_BACK, -1)
+    open_rows = materialize(labelled.join(split, "word").withColumn("before", F.collect_list("word").over(before)).join(
+        sketches, "set_id"), "open-words")
     right = open_rows.select("word", F.col("set_id").alias("b"), F.col("label").alias("label_b"), F.col("n").alias("n_b"),
-                             F.col("bits").alias("bits_b"), (F.col("label") != F.col("main")).alias("minor_b"))
+                             F.col("bits").alias("bits_b"), F.col("before").alias("before_b"), (F.col("label") != F.col("main")).alias("minor_b"))
     across = open_rows.where("label != main").withColumnRenamed("set_id", "a").join(
         right, (open_rows["word"] == right["word"]) & (F.col("label") != F.col("label_b"))
-        & (~F.col("minor_b") | (F.col("a") < F.col("b"))) & _close(percent))
+        & (~F.col("minor_b") | (F.col("a") < F.col("b"))) & _close(percent)
+        & ~F.arrays_overlap("before", "before_b"))
     late = _links(across.select("a", "b").distinct(), sets, texts, size, percent)
     joined = late.join(merged.toDF("a", "label_a"), "a", "left").join(merged.toDF("b", "label_b"), "b", "left").select(
         F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b"))
