@@ -113,7 +113,7 @@ def learn_weights(p: np.ndarray, n: np.ndarray, bucket: np.ndarray, rounds: int
         part = weights[bucket] * p
         part *= (n / np.maximum(part.sum(1), 1e-300))[:, None]
         total = np.stack([np.bincount(bucket, weights=part[:, k], minlength=BUCKETS) for k in range(3)], 1)
-        total += np.array([1e-6, 1.0, 0.1])  # a floor keeps every word possible
+        total = total + np.array([1e-6, 1.0, 0.1])  # a floor keeps every word possible
         weights = total / total.sum(1, keepdims=True)
     return weights
 
