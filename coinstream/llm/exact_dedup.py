@@ -44,9 +44,10 @@ def resolve_copies(documents: DataFrame, bits: int = BITS) -> DataFrame:
         *hashed.columns, possible(F.col("text_sha256"), bits).alias("possible"))
 
     doubtful = flagged.where("possible")
-    groups = doubtful.groupBy("text_sha256").agg(
+    # written apart from the rows, so that the join below may split the rows of a very large group
+    groups = materialize(doubtful.groupBy("text_sha256").agg(
         F.max(F.struct("length", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("order"))).alias("best"),
-        F.count(F.lit(1)).alias("group_size"))
+        F.count(F.lit(1)).alias("group_size")), "copy-groups")
     grouped = doubtful.join(groups, "text_sha256").select("doc_id", (-F.col("best.order")).alias("keep_id"),
                                                           "group_size", "text_sha256")
     single = flagged.where("not possible").select("doc_id", F.col("doc_id").alias("keep_id"),
