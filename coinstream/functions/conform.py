@@ -43,10 +43,19 @@ def element_reject_reason(el: Column) -> Column:
             .when(too_long, F.lit("text_too_long")))
 
 
+# decimal or exponent form, or one of the words for what is no finite number
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)(nan|[+-]?inf(inity)?)$"
+
+
+def number_in(text: Column) -> Column:
+    """The double that ``text`` spells, blanks around it ignored; NULL for anything else, such as ``5d``."""
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
 def lenient_number(text: Column) -> Column:
-    """A numeric leaf read leniently: absent, null, empty or blank is 0, numeric text is accepted.
+    """A numeric leaf read leniently: absent, null or empty is 0, numeric text is accepted.
 
     Returns a double; non-numeric text gives NULL (the caller reports it).
     """
-    t = F.trim(text)
-    return F.when(text.isNull() | (t == ""), F.lit(0.0)).otherwise(t.try_cast("double"))
+    return F.when(text.isNull() | (text == ""), F.lit(0.0)).otherwise(number_in(text))

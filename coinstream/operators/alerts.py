@@ -39,9 +39,10 @@ def default_bounds(df: DataFrame, ts: str, step: int) -> DataFrame:
 
 
 def bounds(df: DataFrame, ts: str, step: int, start=None, end=None) -> DataFrame:
+    """The default bounds with either end replaced; a ``start`` between two ticks moves to the next one."""
     b = default_bounds(df, ts, step)
     if start is not None:
-        b = b.withColumn("start", F.lit(start).cast("timestamp"))
+        b = b.withColumn("start", ceil_to(F.lit(start).cast("timestamp"), step))
     if end is not None:
         b = b.withColumn("end", F.lit(end).cast("timestamp"))
     return b
@@ -186,10 +187,10 @@ def transitions(states: DataFrame, keys: Sequence[str], step, end) -> DataFrame:
         *keys, "eval_ts", f.alias("from_state"), t.alias("to_state"))
 
 
-SERVICE_DOWN_SUMMARY = "Service {instance} is unreachable"
-SERVICE_DOWN_DESCRIPTION = "Service {job} ({instance}) has been down for more than one minute."
-ABSENT_SUMMARY = "The {job} job is no longer seen"
-ABSENT_DESCRIPTION = "The {job} job is no longer seen by the health monitor."
+SERVICE_DOWN_SUMMARY = "{job} at {instance}: newest health sample says down"
+SERVICE_DOWN_DESCRIPTION = "Health samples of {instance} (job {job}) have said down at every check of the last 60 seconds."
+ABSENT_SUMMARY = "{job}: no health samples"
+ABSENT_DESCRIPTION = "No instance of {job} sent a sample in the 300 seconds before any check of the last 300 seconds."
 
 
 def _fill(template: str) -> Column:
@@ -220,7 +221,8 @@ def annotate(down: DataFrame, absent: DataFrame, job: str = "airflow") -> DataFr
     return d.unionByName(a)
 
 
-def notifications(firing: DataFrame, steps: dict[str, int], wait: int = 10, repeat: int = 3600) -> DataFrame:
+def notifications(firing: DataFrame, steps: dict[str, int], ends: dict[str, Column], wait: int = 10,
+                  repeat: int = 3600) -> DataFrame:
     """Notification log grouped by ``alertname``.
 
     ``firing`` holds (alertname, instance, eval_ts) of firing rows. At each
@@ -228,7 +230,8 @@ def notifications(firing: DataFrame, steps: dict[str, int], wait: int = 10, repe
     change is notified ``wait`` seconds later (group wait and group interval
     are both 10 s, shorter than any evaluation step), an empty set after a
     non-empty one is a resolution, and an unchanged non-empty group is
-    re-sent every ``repeat`` seconds.
+    re-sent every ``repeat`` seconds. ``ends`` names each rule's last
+    evaluation: what fires there has not been resolved.
     """
     step_of = F.create_map(*[x for k, v in steps.items() for x in (F.lit(k), F.lit(v))])
     labels = F.coalesce("instance", F.lit(""))
@@ -240,23 +243,47 @@ def notifications(firing: DataFrame, steps: dict[str, int], wait: int = 10, repe
         F.sort_array(F.collect_set("_now")).alias("alerts"), F.sort_array(F.collect_set("_before")).alias("prev"))
     cur = F.col("alerts")
     before = F.col("prev")
-    changes = j.where(cur != before).select(
-        "alertname", "eval_ts", cur.alias("alerts"),
+    last = F.coalesce(*[F.when(F.col("alertname") == name, end) for name, end in ends.items()])
+    changes = j.where(cur != before).withColumn("last", last).where("eval_ts <= last").select(
+        "alertname", "eval_ts", "last", cur.alias("alerts"),
         F.when(F.size(cur) == 0, F.lit("resolved")).when(F.size(before) == 0, F.lit("firing"))
         .otherwise(F.lit("changed")).alias("kind"))
     nxt = F.lead("eval_ts").over(Window.partitionBy("alertname").orderBy("eval_ts"))
-    stretches = changes.withColumn("until", nxt)
+    stretches = changes.withColumn("until", F.coalesce(nxt, F.timestamp_micros(F.unix_micros("last") + 1)))
     sent = stretches.select("alertname", "kind", "alerts",
                             F.timestamp_micros(F.unix_micros("eval_ts") + F.lit(_us(wait))).alias("notify_ts"))
     reps = stretches.where(F.size("alerts") > 0).select(
         "alertname", "alerts", "eval_ts", "until",
         F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(
-            (F.unix_micros(F.coalesce("until", "eval_ts")) - F.unix_micros("eval_ts") - 1)
+            (F.unix_micros("until") - F.unix_micros("eval_ts") - 1)
             / F.lit(_us(repeat))).cast("int")))).alias("k"))
-    reps = reps.where(F.col("until").isNotNull() & (
-        F.unix_micros("eval_ts") + F.col("k") * F.lit(_us(repeat)) < F.unix_micros("until"))).select(
+    reps = reps.where(F.unix_micros("eval_ts") + F.col("k") * F.lit(_us(repeat)) < F.unix_micros("until")).select(
         "alertname", F.lit("repeat").alias("kind"), "alerts",
         F.timestamp_micros(F.unix_micros("eval_ts") + F.col("k") * F.lit(_us(repeat)) + F.lit(_us(wait)))
         .alias("notify_ts"))
     out = sent.unionByName(reps)
     return out.select("alertname", "notify_ts", "kind", "alerts", F.size("alerts").alias("n_alerts"))
+
+
+INCIDENT_TEXTS = {
+    "BitcoinPriceCrash": ("critical", "bitcoin: steep fall", "The 24-hour change of bitcoin fell below its limit and stayed there."),
+    "IngestionStalled": ("critical", "price table: no new rows", "No new rows reached the price table for longer than its limit."),
+    "ServiceDown": ("critical", "{instance}: down", "Health samples of {instance} kept saying down."),
+    "AirflowAbsent": ("warning", "airflow: no health samples", "No instance of airflow sent health samples."),
+}
+
+
+def incidents(changes: DataFrame) -> DataFrame:
+    """One row per alert that fired, from the state changes ``(alertname, instance, eval_ts, from_state, to_state)``.
+
+    ``ended_at`` is NULL while the alert still fires at the last tick.
+    """
+    series = Window.partitionBy("alertname", "instance").orderBy("eval_ts")  # a few rows: state changes only
+    fired = changes.withColumn("began_at", F.lag("eval_ts").over(series)).withColumn(
+        "ended_at", F.lead("eval_ts").over(series)).where(F.col("to_state") == FIRING)
+
+    def text(i: int) -> Column:
+        return F.coalesce(*[F.when(F.col("alertname") == name, _fill(texts[i])) for name, texts in INCIDENT_TEXTS.items()])
+
+    return fired.select("alertname", "instance", F.col("eval_ts").alias("fired_at"), "began_at", "ended_at",
+                        text(0).alias("severity"), text(1).alias("summary"), text(2).alias("description"))

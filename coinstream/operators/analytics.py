@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstream.operators.asof import asof_latest
-from coinstream.operators.ordering import number_rows_bounded
+from coinstream.operators.ordering import number_rows
 from coinstream.operators.snapshot import latest_snapshot
 
 TS = "ingestion_timestamp"
@@ -29,13 +29,12 @@ def daily_candles(prices: DataFrame) -> DataFrame:
 def log_returns(prices: DataFrame) -> DataFrame:
     """Each observation after an asset's first with ``ret = ln(price / previous price)``.
 
-    Rows are numbered in (asset, time, id) order, in one task when a count
-    proves them few and otherwise by range-partitioned numbering, which
-    spreads even a very hot asset over balanced tasks; each row is joined to
-    the row numbered just before it (same asset).
+    Rows are numbered in (asset, time, id) order by ranges, which spreads even
+    a very hot asset over balanced tasks; each row is joined to the row
+    numbered just before it (same asset).
     """
     rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"))
-    seq = number_rows_bounded(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq", upper_bound=prices)
+    seq = number_rows(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
     prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col("asset_id").alias("_prev_asset"),
                       F.col("p").alias("prev_p"))
     joined = seq.join(prev, "_seq").where(F.col("_prev_asset") == F.col("asset_id"))
@@ -73,27 +72,22 @@ def hourly_returns(prices: DataFrame, assets: list[str]) -> DataFrame:
 def return_correlation(prices: DataFrame, k: int = 10) -> DataFrame:
     """Pearson correlation of hourly returns for every pair among the ``k`` largest assets.
 
-    Returns are pivoted to one row per hour with a column per asset, and all
-    pairs are aggregated in a single pass (``corr`` and a count per pair);
-    no per-hour pair rows are generated.
+    Returns are few (one per asset and hour), so they are joined on the hour
+    and aggregated per pair. The correlation is NULL with fewer than three
+    common hours or when either asset's returns never vary.
     """
     assets = sorted(largest_assets(prices, k))
-    spark = prices.sparkSession
-    if len(assets) < 2:
-        return spark.createDataFrame([], "asset_a string, asset_b string, hours bigint, correlation double")
-    wide = hourly_returns(prices, assets).groupBy("hour").pivot("asset_id", assets).agg(F.first("ret"))
-    aggs: list[Column] = []
-    pairs = [(a, b) for i, a in enumerate(assets) for b in assets[i + 1:]]
-    for n, (a, b) in enumerate(pairs):
-        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"h{n}"), F.corr(f"`{a}`", f"`{b}`").alias(f"c{n}")]
-    stats = wide.agg(*aggs)
-    # corr is NaN when a variance is 0 and needs three hours to mean anything here
-    rows = F.array(*[F.struct(F.lit(a).alias("asset_a"), F.lit(b).alias("asset_b"), F.col(f"h{n}").alias("hours"),
-                              F.when((F.col(f"h{n}") >= 3) & ~F.isnan(F.col(f"c{n}")),
-                                     F.col(f"c{n}")).alias("correlation"))
-                     for n, (a, b) in enumerate(pairs)])
-    return stats.select(F.inline(rows))
+    pairs = prices.sparkSession.createDataFrame(
+        [(a, b) for i, a in enumerate(assets) for b in assets[i + 1:]], "asset_a string, asset_b string")
+    returns = hourly_returns(prices, assets)
+    one = returns.select("hour", F.col("asset_id").alias("asset_a"), F.col("ret").alias("ret_a"))
+    other = returns.select("hour", F.col("asset_id").alias("asset_b"), F.col("ret").alias("ret_b"))
+    common = one.join(other, "hour").where("asset_a < asset_b").groupBy("asset_a", "asset_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("ret_a", "ret_b").alias("together"),
+        (F.stddev_pop("ret_a") * F.stddev_pop("ret_b")).alias("apart"))
+    return pairs.join(common, ["asset_a", "asset_b"], "left").select(
+        "asset_a", "asset_b", F.coalesce("n", F.lit(0)).cast("long").alias("hours"),
+        F.when(F.col("n") >= 3, F.try_divide("together", "apart")).alias("correlation"))
 
 
 def whole_market_dominance(prices: DataFrame) -> DataFrame:
@@ -108,8 +102,7 @@ def one_hour_drops(prices: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows whose price fell more than ``threshold`` percent from the asset's price one hour earlier."""
     rows = priced(prices).select("id", "asset_id", TS, "price_usd")
     probes = rows.withColumn("_probe_ts", F.col(TS) - F.expr("INTERVAL 1 HOUR"))
-    found = asof_latest(probes, rows, ["asset_id"], "_probe_ts", TS, "id", "price_usd", "price_1h_ago",
-                        upper_bound=prices.unionAll(prices))
+    found = asof_latest(probes, rows, ["asset_id"], "_probe_ts", TS, "id", "price_usd", "price_1h_ago")
     drop = (F.col("price_1h_ago").cast("double") - F.col("price_usd").cast("double")) \
         / F.col("price_1h_ago").cast("double") * 100
     return found.select("id", "asset_id", TS, "price_usd", "price_1h_ago", drop.alias("drop_pct")).where(
@@ -119,12 +112,12 @@ def one_hour_drops(prices: DataFrame, threshold: float = 5.0) -> DataFrame:
 def market_cube(prices: DataFrame) -> DataFrame:
     """Rows, mean price, largest cap and summed volume by day and asset, with every subtotal.
 
-    The mean is taken over the exact decimals, so it does not depend on summation order.
+    The mean divides the exact decimal sum, so it does not depend on summation order.
     """
     rows = prices.where(F.col(TS).isNotNull()).withColumn("day", F.to_date(TS))
     return rows.cube("day", "asset_id").agg(
         F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("rows"),
-        F.avg("price_usd").cast("double").alias("avg_price"), F.max("market_cap_usd").alias("max_cap"),
+        F.try_divide(F.sum("price_usd").cast("double"), F.count("price_usd")).alias("avg_price"), F.max("market_cap_usd").alias("max_cap"),
         F.sum("volume_24h_usd").alias("total_volume")).select(
         "level", "day", "asset_id", "rows", "avg_price", "max_cap", "total_volume")
 

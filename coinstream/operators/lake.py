@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.functions.conform import element_reject_reason
+from coinstream.functions.conform import element_reject_reason, to_decimal
 from coinstream.functions.text import wire_timestamp
-from coinstream.operators.ordering import number_rows_bounded
+from coinstream.operators.ordering import number_rows
 from coinstream.operators.parsing import MESSAGE_KEY, parse_messages, typed_price_columns, wire_time
-from coinstream.schemas import PRICE_VALUE_COLUMNS
+from coinstream.schemas import PRICE_VALUE_COLUMNS, WIRE_NUMERIC
 
 ENVELOPE_FIELDS = ["_id", "source", "fetched_at", "data_points", "raw_data"]
 
@@ -37,7 +37,7 @@ def lake_elements(lake: DataFrame) -> DataFrame:
 def assign_element_ids(lake: DataFrame) -> DataFrame:
     """A gap-free increasing ``row_id`` for every element in (``_id``, ``pos``) order."""
     el = lake_elements(lake).select("_id", "pos", F.col("el.id").alias("asset_id"))
-    return number_rows_bounded(el, [F.asc("_id"), F.asc("pos")], name="row_id").select("_id", "pos", "row_id", "asset_id")
+    return number_rows(el, [F.asc("_id"), F.asc("pos")], name="row_id").select("_id", "pos", "row_id", "asset_id")
 
 
 def _cap_order(left: Column, right: Column) -> Column:
@@ -72,13 +72,12 @@ def _members(raw: Column) -> Column:
 def rank_churn(lake: DataFrame, source: str = "CoinGecko") -> DataFrame:
     """Assets entering and leaving the listing between consecutive live documents.
 
-    Documents are numbered in (``fetched_at``, ``_id``) order (in one task
-    when a count proves them few, range-partitioned otherwise), then each is
-    joined to its predecessor on the number.
+    Documents are numbered in (``fetched_at``, ``_id``) order, then each is
+    joined to its predecessor on the number. One without a listing has no members.
     """
     docs = lake.where((F.col("source") == source) & F.col("fetched_at").isNotNull()) \
-        .select("_id", "fetched_at", _members(F.col("raw_data")).alias("members"))
-    seq = number_rows_bounded(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq", upper_bound=lake)
+        .select("_id", "fetched_at", F.coalesce(_members(F.col("raw_data")), F.array().cast("array<string>")).alias("members"))
+    seq = number_rows(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq")
     prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("members").alias("prev_members"))
     return (seq.join(prev, "seq")
             .select("_id", "fetched_at",
@@ -91,7 +90,7 @@ def encode_envelopes(lake: DataFrame) -> DataFrame:
 
     Every field is written, NULLs as JSON null; times are naive UTC text with
     a zero fraction left out; ``ingestion_timestamp`` appears only inside
-    elements that carry one.
+    elements that carry one. NaN and infinities stay bare words, as readers of numbers expect them.
     """
     elements = F.transform("raw_data", lambda e: F.when(e.isNull(), e).otherwise(
         e.withField("ingestion_timestamp", wire_timestamp(e["ingestion_timestamp"]))))
@@ -99,6 +98,7 @@ def encode_envelopes(lake: DataFrame) -> DataFrame:
                    F.col("data_points"), elements.alias("raw_data"))
     text = F.to_json(doc, {"ignoreNullFields": "false"})
     text = F.regexp_replace(text, r',"ingestion_timestamp":null\}', "}")
+    text = F.regexp_replace(text, rf'"({"|".join(WIRE_NUMERIC)})":"(NaN|-?Infinity)"', r'"$1":$2')
     return lake.select("_id", text.alias("value"))
 
 
@@ -167,3 +167,22 @@ def reconcile_lake_topic(lake: DataFrame, messages: DataFrame) -> DataFrame:
     status = (F.when(n >= 2, "repeated").when(in_lake & (n == 1), "relayed").when(in_lake, "lake_only")
               .otherwise("topic_only"))
     return j.select("envelope_id", in_lake.alias("in_lake"), n.alias("topic_copies"), status.alias("status"))
+
+
+def clean_series(lake: DataFrame, live: str = "CoinGecko") -> DataFrame:
+    """One price per asset and market time, under one symbol and name per asset.
+
+    Elements of live documents win over backfilled ones, then the greatest
+    ``_id``, then the last in the array. Symbol and name come from the newest
+    live price, so stand-ins written by a backfill do not split a series.
+    """
+    el = lake_elements(lake).select(
+        F.col("el.id").alias("asset_id"), F.coalesce("el.ingestion_timestamp", "fetched_at").alias("market_ts"),
+        to_decimal(F.col("el.current_price"), "decimal(24,8)").alias("price_usd"), F.col("el.symbol").alias("symbol"),
+        F.col("el.name").alias("name"), "source", F.coalesce(F.col("source") == live, F.lit(False)).alias("live"), "_id", "pos")
+    best = F.max_by(F.struct("price_usd", "source", "symbol", "name", "live"), F.struct("live", "_id", "pos"))
+    series = el.where("asset_id IS NOT NULL AND market_ts IS NOT NULL AND price_usd > 0").groupBy("asset_id", "market_ts").agg(
+        best.alias("r")).select("asset_id", "market_ts", "r.*")
+    labels = series.groupBy("asset_id").agg(F.max_by(F.struct("symbol", "name"), F.struct("live", "market_ts")).alias("label"))
+    return series.select("asset_id", "market_ts", "price_usd", "source").join(labels, "asset_id").select(
+        "asset_id", "market_ts", "label.symbol", "label.name", "price_usd", "source")

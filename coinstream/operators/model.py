@@ -27,7 +27,7 @@ def hourly_bars(prices: DataFrame) -> DataFrame:
 
 
 def direction_features(prices: DataFrame) -> DataFrame:
-    """One row per (asset, hour) with returns over the last 1, 3, 6 hours and next hour's direction."""
+    """One row per (asset, hour) with returns over the last 1, 3, 6 hours and next hour's direction (NULL if unknown)."""
     bars = hourly_bars(prices)
 
     def shifted(hours: int, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def direction_features(prices: DataFrame) -> DataFrame:
                            F.col("close").alias(name))
 
     j = (bars.join(shifted(1, "c1"), ["asset_id", "hour"]).join(shifted(3, "c3"), ["asset_id", "hour"])
-         .join(shifted(6, "c6"), ["asset_id", "hour"]).join(shifted(-1, "next_close"), ["asset_id", "hour"]))
+         .join(shifted(6, "c6"), ["asset_id", "hour"]).join(shifted(-1, "next_close"), ["asset_id", "hour"], "left"))
     return j.select(
         "asset_id", "hour", F.ln(F.col("close") / F.col("c1")).alias("r1"),
         F.ln(F.col("close") / F.col("c3")).alias("r3"), F.ln(F.col("close") / F.col("c6")).alias("r6"),
@@ -51,7 +51,7 @@ def train_direction_model(features: DataFrame, train_fraction: float = 0.8):
     split = features.select(F.percentile_approx(F.unix_seconds("hour"), train_fraction).alias("s")).first()["s"]
     if split is None:
         return None, None
-    train = features.where(F.unix_seconds("hour") < split)
+    train = features.where((F.unix_seconds("hour") < split) & F.col("label").isNotNull())
     if train.limit(1).count() == 0:
         return None, split
     pipeline = Pipeline(stages=[
@@ -62,7 +62,10 @@ def train_direction_model(features: DataFrame, train_fraction: float = 0.8):
 
 
 def predict_direction(prices: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """Out-of-sample predictions for the later hours: probability of a rise, prediction and outcome."""
+    """Out-of-sample predictions for the later hours: probability of a rise, prediction and outcome.
+
+    The newest hour is predicted too; its outcome is NULL.
+    """
     feats = direction_features(prices).persist()
     model, split = train_direction_model(feats, train_fraction)
     if model is None:

@@ -12,32 +12,6 @@ from coinstream.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-SMALL_ROWS = 1_000_000  # a result this small may be numbered inside one task
-
-
-def is_small(df: DataFrame, limit: int = SMALL_ROWS, upper_bound: DataFrame | None = None) -> bool:
-    """Whether ``df`` provably holds at most ``limit`` rows.
-
-    ``upper_bound`` is a table with at least as many rows as ``df`` (the
-    table ``df`` was filtered from): its row count comes from Parquet footers
-    alone, so the answer costs no pass over the data; a large table sends the
-    caller down the distributed path. Without it ``df`` itself is counted.
-    """
-    if upper_bound is not None:
-        return upper_bound.count() <= limit
-    return df.count() <= limit
-
-
-def number_rows_bounded(df: DataFrame, order: Sequence[Column], name: str = "position",
-                        limit: int = SMALL_ROWS, upper_bound: DataFrame | None = None) -> DataFrame:
-    """Like ``number_rows``, but when ``df`` provably holds at most ``limit`` rows (see ``is_small``)
-    the rows are numbered by one ordered window, which writes nothing."""
-    if is_small(df, limit, upper_bound):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(
-            "int" if name == "position" else "bigint"))
-    return number_rows(df, order, name)
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add a gap-free 1-based row number following ``order``.

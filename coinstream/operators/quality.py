@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinstream.functions.conform import number_in
+from coinstream.operators.asof import asof_latest
+
 TS = "ingestion_timestamp"
 QUOTE_TIME_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"]
 
@@ -56,7 +59,7 @@ def quote_price(text: Column) -> Column:
 
 
 def finite_number(text: Column) -> Column:
-    d = F.trim(text).try_cast("double")
+    d = number_in(text)
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
@@ -106,3 +109,49 @@ def uptime(samples: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).select(
         "job", "instance", "day", "samples", "up_samples", (F.col("up_samples") / F.col("samples")).alias("uptime"),
         "first_ts", "last_ts")
+
+
+def compare_feeds(quotes: DataFrame, prices: DataFrame, utc_offset: str = "1 hour") -> DataFrame:
+    """Each usable price of the quote feed beside the listing price known at that moment.
+
+    ``quotes`` are rows of ``load_quotes``, whose clock is ``utc_offset`` ahead of
+    UTC. Rows without a market cap come from no listing and are left out.
+    """
+    usable = F.col("asset_id").isNotNull() & F.col(TS).isNotNull() & (F.col("price_usd") > 0)
+    own = quotes.where(usable).select("quote_id", "asset_id", (F.col(TS) - F.expr(f"INTERVAL {utc_offset}")).alias("quote_ts"),
+                                      F.col("price_usd").alias("quote_price"))
+    listed = prices.where(usable & (F.col("market_cap_usd") > 0)).select(
+        "asset_id", "id", TS, F.struct(F.col(TS).alias("ts"), F.col("price_usd").alias("price")).alias("row"))
+    found = asof_latest(own, listed, ["asset_id"], "quote_ts", TS, "id", "row", "listing")
+    a, b = F.col("quote_price").cast("double"), F.col("listing.price").cast("double")
+    return found.select("quote_id", "asset_id", "quote_ts", "quote_price", F.col("listing.ts").alias("listing_ts"),
+                        F.col("listing.price").alias("listing_price"), ((a - b) / b * 100).alias("diff_pct"))
+
+
+def outage_findings(gaps: DataFrame, pages: DataFrame, logs: DataFrame, samples: DataFrame) -> DataFrame:
+    """What was recorded during each gap ``(gap_start, gap_end, gap_seconds)``, both ends included.
+
+    Findings are counted per moment first and meet the gaps on the days these touch.
+    """
+    ok = (F.col("status") == 200) & F.json_array_length("body").isNotNull()
+    fetches = pages.where(~F.coalesce(ok, F.lit(False))).select(F.col("requested_at").alias("ts"), F.lit("fetch").alias("kind"),
+                                                                F.lit(None).cast("string").alias("name"))
+    errors = logs.where(F.upper("line").contains("ERROR")).select("ts", F.lit("error").alias("kind"), F.col("job").alias("name"))
+    down = samples.where("up = 0").select("ts", F.lit("down").alias("kind"), F.col("instance").alias("name"))
+    found = fetches.union(errors).union(down).groupBy("ts", "kind", "name").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "day", F.to_date("ts"))
+    days = gaps.select("gap_start", "gap_end", F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end"))).alias("day"))
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")))
+
+    def names(kind: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("name"))))
+
+    per_gap = days.join(found, "day").where("ts BETWEEN gap_start AND gap_end").groupBy("gap_start").agg(
+        total("fetch").alias("fetches"), total("error").alias("errors"), names("error").alias("jobs"), names("down").alias("instances"))
+    none = F.array().cast("array<string>")
+    return gaps.join(per_gap, "gap_start", "left").select(
+        "gap_start", "gap_end", "gap_seconds", F.coalesce("fetches", F.lit(0)).alias("failed_fetches"),
+        F.coalesce("errors", F.lit(0)).alias("error_lines"), F.coalesce("jobs", none).alias("error_jobs"),
+        F.coalesce("instances", none).alias("down_instances"))

@@ -20,8 +20,8 @@ def price_crash_alert(spark: SparkSession, base: str, asset_id: str = "bitcoin",
     return A.price_crash(read_prices(spark, base), asset_id, threshold, start, end)
 
 
-def ingestion_stalled_alert(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
-    return A.ingestion_stalled(read_prices(spark, base), start, end)
+def ingestion_stalled_alert(spark: SparkSession, base: str, start=None, end=None, window: int = 600) -> DataFrame:
+    return A.ingestion_stalled(read_prices(spark, base), start, end, window)
 
 
 def service_down_alert(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
@@ -59,6 +59,11 @@ def annotated_alerts(spark: SparkSession, base: str) -> DataFrame:
     return A.annotate(A.service_down(health), A.series_absent(health))
 
 
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """When each alert of the four rules fired and ended."""
+    return A.incidents(alert_transitions(spark, base))
+
+
 def alert_notifications(spark: SparkSession, base: str) -> DataFrame:
     """Notifications of the four rules, grouped by alert name."""
     prices, health = read_prices(spark, base), _health(spark, base)
@@ -72,7 +77,10 @@ def alert_notifications(spark: SparkSession, base: str) -> DataFrame:
             F.lit("ServiceDown").alias("alertname"), "instance", "eval_ts"))
         .unionByName(A.series_absent(health).where(F.col("state") == A.FIRING).select(
             F.lit("AirflowAbsent").alias("alertname"), none, "eval_ts")))
-    return A.notifications(firing, RULE_STEPS)
+    price_end = A.default_bounds(prices, A.TS, 60).select("end").scalar()
+    health_end = A.default_bounds(health, "ts", 15).select("end").scalar()
+    return A.notifications(firing, RULE_STEPS, {"BitcoinPriceCrash": price_end, "IngestionStalled": price_end,
+                                                "ServiceDown": health_end, "AirflowAbsent": health_end})
 
 
 _PRICE_TICKS = """
@@ -146,10 +154,11 @@ SELECT alertname, instance, eval_ts, prev AS from_state, state AS to_state FROM
 
 ANNOTATED_ALERTS_SQL = f"""
 SELECT 'ServiceDown' AS alertname, eval_ts, job, instance, severity,
-       'Service ' || instance || ' is unreachable' AS summary,
-       'Service ' || job || ' (' || instance || ') has been down for more than one minute.' AS description
+       job || ' at ' || instance || ': newest health sample says down' AS summary,
+       'Health samples of ' || instance || ' (job ' || job || ') have said down at every check of the last 60 seconds.'
+       AS description
 FROM ({SERVICE_DOWN_ALERT_SQL}) s WHERE state = 'firing'
 UNION ALL
-SELECT 'AirflowAbsent', eval_ts, 'airflow', NULL, severity, 'The airflow job is no longer seen',
-       'The airflow job is no longer seen by the health monitor.'
+SELECT 'AirflowAbsent', eval_ts, 'airflow', NULL, severity, 'airflow: no health samples',
+       'No instance of airflow sent a sample in the 300 seconds before any check of the last 300 seconds.'
 FROM ({AIRFLOW_ABSENT_ALERT_SQL}) a WHERE state = 'firing'"""

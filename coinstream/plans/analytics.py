@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinstream.operators import analytics as AN
 from coinstream.operators import quality as Q
+from coinstream.operators.backfill import gap_history
 from coinstream.sources import read_prices, read_table
 
 
@@ -77,6 +78,17 @@ def service_uptime(spark: SparkSession, base: str) -> DataFrame:
     return Q.uptime(read_table(spark, base, "health_samples"))
 
 
+def compare_price_feeds(spark: SparkSession, base: str, utc_offset: str = "1 hour") -> DataFrame:
+    """How far each quoted price is from the listing price known at that moment."""
+    return Q.compare_feeds(Q.load_quotes(read_table(spark, base, "asset_quotes")), read_prices(spark, base), utc_offset)
+
+
+def outage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Failed fetches, logged errors and services that were down during each stretch without loads."""
+    return Q.outage_findings(gap_history(read_prices(spark, base)), read_table(spark, base, "market_pages"),
+                             read_table(spark, base, "service_logs"), read_table(spark, base, "health_samples"))
+
+
 _PRICED = ("(SELECT * FROM price_rows WHERE asset_id IS NOT NULL AND ingestion_timestamp IS NOT NULL "
            "AND price_usd > 0)")
 

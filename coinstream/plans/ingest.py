@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstream.functions.partitioning import spread_for_cpu
 from coinstream.operators import parsing as P
 from coinstream.sources import read_table
 
 
 def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every message and element the stream load cannot store, with the reason."""
-    parsed = P.parse_messages(spread_for_cpu(read_table(spark, base, "topic_messages")))
+    parsed = P.parse_messages(read_table(spark, base, "topic_messages"))
     return P.quarantine(parsed).select("partition", "offset", "pos", "reason")
 
 
 def message_load_stats(spark: SparkSession, base: str) -> DataFrame:
     """Rows processed per message for a load over the whole topic."""
-    return P.message_load_stats(P.parse_messages(spread_for_cpu(read_table(spark, base, "topic_messages"))))
+    return P.message_load_stats(P.parse_messages(read_table(spark, base, "topic_messages")))
 
 
 def drain_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +27,7 @@ def drain_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    parsed = P.parse_messages(spread_for_cpu(read_table(spark, base, "topic_messages")), numbers="string",
+    parsed = P.parse_messages(read_table(spark, base, "topic_messages"), numbers="string",
                               null_element_faults=True)
     skipped = P.drain_elements(parsed).where(F.col("reason").isNotNull()).select(
         "partition", "offset", "pos", "reason")

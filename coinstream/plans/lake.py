@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinstream.functions.partitioning import spread_for_cpu
 from coinstream.operators import lake as L
 from coinstream.operators import retention as R
+from coinstream.session import run_folder
 from coinstream.sources import read_prices, read_table
+from coinstream.streaming.relay import relay_once, stored_cursor
 
 
 def _lake(spark: SparkSession, base: str) -> DataFrame:
@@ -47,7 +49,7 @@ def rebuild_prices_from_lake(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_envelope_feeds(spark: SparkSession, base: str, dedupe: bool = False) -> DataFrame:
-    return L.merge_feeds(_lake(spark, base), spread_for_cpu(read_table(spark, base, "topic_messages")), dedupe)
+    return L.merge_feeds(_lake(spark, base), read_table(spark, base, "topic_messages"), dedupe)
 
 
 def lake_topic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +60,27 @@ def retention_purge(spark: SparkSession, base: str, now=None) -> DataFrame:
     return R.retention_report(_lake(spark, base), read_prices(spark, base), now)
 
 
+def clean_price_series(spark: SparkSession, base: str) -> DataFrame:
+    """One clean price series per asset by market time."""
+    return L.clean_series(read_table(spark, base, "lake_documents"))
+
+
+def relay_cursor_run(spark: SparkSession, base: str, late: int = 10) -> DataFrame:
+    """Relay the lake twice with one stored cursor; the ``late`` newest documents arrive in between."""
+    root, lake = run_folder(spark, "relay_cursor_run"), read_table(spark, base, "lake_documents")
+    first_late = lake.orderBy(F.desc("_id")).limit(late).agg(F.min("_id")).first()[0]
+    runs = []
+    for run, seen in enumerate((lake.where(F.col("_id") < F.lit(first_late)), lake), 1):
+        before = stored_cursor(spark, f"{root}/cursor")
+        if relay_once(spark, seen, f"{root}/topic/run={run}", f"{root}/cursor"):
+            runs.append((run, before))
+    starts = spark.createDataFrame(runs, "run int, started_after string")
+    if not runs:
+        return starts.select(F.lit("").alias("_id"), "*")
+    sent = spark.read.parquet(f"{root}/topic").select(F.get_json_object(F.col("value").cast("string"), "$._id").alias("_id"), "run")
+    return sent.join(F.broadcast(starts), "run").select("_id", "run", "started_after")
+
+
 LAKE_COUNT_SQL = "SELECT count(*) AS n_documents FROM lake_documents"
 
 LAKE_PREVIEW_SQL = """

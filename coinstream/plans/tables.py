@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinstream.operators import lake as L
 from coinstream.schemas import PRICE_COLUMNS
 from coinstream.session import run_folder
-from coinstream.sinks.prices import write_prices
+from coinstream.sinks.prices import append_prices, write_prices
 from coinstream.sinks.tables import read_current, write_version
 from coinstream.sources import read_prices, read_table
 
@@ -46,14 +46,12 @@ def apply_retention(spark: SparkSession, base: str, lake_root: str, prices_root:
 
 
 def load_quote_feed_job(spark: SparkSession, base: str, root: str) -> int:
-    """Batch load of the quote feed into a price table (``timestamp`` stored as ``ingestion_timestamp``)."""
+    """Append the quote feed to the price table at ``root``; returns the number of rows added."""
     from coinstream.operators.quality import load_quotes
 
-    rows = load_quotes(read_table(spark, base, "asset_quotes")).persist()
-    write_version(rows, root)
-    n = rows.count()
-    rows.unpersist()
-    return n
+    quotes = read_table(spark, base, "asset_quotes")
+    append_prices(load_quotes(quotes).drop("quote_id"), root)
+    return quotes.count()
 
 
 WRITE_PRICES_PARTITIONED_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,13 +61,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so plain-Python code can look at a local folder."""
-    return path[5:] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store the path names."""
+    store, place = _file_system(spark, path)
+    return store.exists(place)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    store, place = _file_system(spark, path)
+    return store.exists(place) and store.getFileStatus(place).isFile()
 
 
 def materialize(df, name: str):

@@ -7,11 +7,9 @@ adding to it, and a reader sees every batch exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstream.session import local_path
+from coinstream.session import path_exists
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -20,7 +18,6 @@ def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet")
 
 def read_batches(spark: SparkSession, target: str, ddl: str, fmt: str = "parquet") -> DataFrame:
     """Everything written by ``write_batch`` under ``target``; empty when nothing was written yet."""
-    path = local_path(target)
-    if path.startswith("/") and not os.path.isdir(path):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], ddl)
     return spark.read.format(fmt).load(target)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.sinks.tables import write_version
+from coinstream.operators.ordering import number_rows
+from coinstream.schemas import PRICE_COLUMNS, PRICE_TABLE_DDL
+from coinstream.session import path_exists
+from coinstream.sinks.tables import current_path, write_version
 
 TS = "ingestion_timestamp"
 
@@ -33,3 +36,21 @@ def layout_prices(prices: DataFrame, partitions: int | None = None) -> DataFrame
 def write_prices(prices: DataFrame, root: str, partitions: int | None = None) -> str:
     """Publish the price table partitioned by ``snapshot_date``; returns the version folder."""
     return write_version(layout_prices(prices, partitions), root, ["snapshot_date"])
+
+
+def append_prices(rows: DataFrame, root: str) -> None:
+    """Add loaded rows to the price table at ``root``, which is made if there is none.
+
+    Columns that a feed lacks are NULL. Ids go on after the greatest one
+    stored, in order of load time and asset. One writer at a time.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, root):
+        write_prices(spark.createDataFrame([], PRICE_TABLE_DDL), root)
+    path = current_path(spark, root)
+    stored = spark.read.schema(PRICE_TABLE_DDL).parquet(path).agg(F.max("id")).first()[0] or 0
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in spark.createDataFrame([], PRICE_TABLE_DDL).schema
+               if f.name not in rows.columns and f.name != "id"}
+    numbered = number_rows(rows.drop("id").withColumns(missing), [F.asc(TS), F.asc("asset_id")], name="id")
+    with_snapshot_date(numbered.withColumn("id", F.col("id") + stored).select(*PRICE_COLUMNS)).write.mode(
+        "append").partitionBy("snapshot_date").parquet(path)

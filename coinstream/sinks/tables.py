@@ -32,7 +32,11 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return version
 
 
+def current_path(spark: SparkSession, root: str) -> str:
+    """Folder of the newest published version of the table at ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/_versions").agg(F.max("path")).first()[0]
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version of the table at ``root``."""
-    latest = spark.read.parquet(f"{root.rstrip('/')}/_versions").agg(F.max("path")).first()[0]
-    return spark.read.parquet(latest)
+    return spark.read.parquet(current_path(spark, root))

@@ -13,12 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from coinstream.session import local_path, use_utc
+from coinstream.session import is_single_file, use_utc
 
 
-def _file_source(reader: DataStreamReader, path: str) -> tuple[DataStreamReader, str]:
+def _file_source(spark: SparkSession, reader: DataStreamReader, path: str) -> tuple[DataStreamReader, str]:
     """The file source watches folders; a single stored file is its folder filtered to that name."""
-    if os.path.isfile(local_path(path)):
+    if is_single_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name), folder
     return reader, path
@@ -36,12 +36,12 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", option
         return reader.load()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reader, folder = _file_source(reader, source)
+    reader, folder = _file_source(spark, reader, source)
     return reader.schema(spark.read.format(fmt).load(source).schema).load(folder)
 
 
 def read_table_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A stored table read as a stream of appended files."""
     use_utc(spark)
-    reader, folder = _file_source(spark.readStream.format(fmt), path)
+    reader, folder = _file_source(spark, spark.readStream.format(fmt), path)
     return reader.schema(spark.read.format(fmt).load(path).schema).load(folder)

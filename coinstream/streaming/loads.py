@@ -13,13 +13,12 @@ table through an idempotent per-batch sink:
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinstream.functions.partitioning import spread_for_cpu
 from coinstream.operators import parsing as P
 from coinstream.schemas import PRICE_VALUE_COLUMNS
 from coinstream.sinks.files import write_batch
@@ -35,8 +34,9 @@ STATS_DDL = ("partition int, offset bigint, envelope_id string, source string, e
              "rejected bigint")
 
 
-def _load_time() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _load_time() -> Column:
+    """Now, the same for all rows of a batch and whatever the driver's time zone."""
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -51,8 +51,8 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 def stream_load_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, stamp: str = "load") -> None:
     """Load one micro-batch keeping NULLs; rejected rows and faulty messages go to quarantine."""
-    parsed = P.parse_messages(spread_for_cpu(batch)).persist()
-    load_ts = F.lit(_load_time()).cast("timestamp")
+    parsed = P.parse_messages(batch).persist()
+    load_ts = _load_time()
     write_batch(P.stream_price_rows(parsed, load_ts, stamp), target, batch_id)
     write_batch(P.quarantine(parsed), quarantine, batch_id)
     parsed.unpersist()
@@ -78,8 +78,8 @@ def start_stream_load(spark: SparkSession, source: str, target: str, quarantine:
 
 def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str, stats: str) -> None:
     """Zero-filling load of one batch: rows, skipped rows and whole-message faults, and per-message counts."""
-    parsed = P.parse_messages(spread_for_cpu(batch), numbers="string", null_element_faults=True).persist()
-    load_ts = F.lit(_load_time()).cast("timestamp")
+    parsed = P.parse_messages(batch, numbers="string", null_element_faults=True).persist()
+    load_ts = _load_time()
     rows = P.drain_elements(parsed).persist()
     write_batch(rows.where(F.col("reason").isNull())
                 .select(*P.MESSAGE_KEY, "pos", *PRICE_VALUE_COLUMNS, load_ts.alias("ingestion_timestamp")),

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinstream.operators.lake import encode_envelopes, newest_document, relay_increment
-from coinstream.session import is_local_dir
+from coinstream.session import path_exists
 from coinstream.sinks.topic import publish
 from coinstream.sources.streams import read_table_stream
 
 
 def stored_cursor(spark: SparkSession, cursor_table: str) -> str | None:
     """The last published ``_id``, or None before the first run."""
-    if cursor_table.startswith("/") and not is_local_dir(cursor_table):
+    if not path_exists(spark, cursor_table):
         return None
     return spark.read.parquet(cursor_table).agg(F.max("cursor")).first()[0]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -137,25 +137,27 @@ def _service_down_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     batch = batch.persist()
     (batch.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day")
      .parquet(f"{store}/samples/batch_id={batch_id}"))
-    span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    span = batch.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
     if span["lo"] is None:
         batch.unpersist()
         return
-    progress = read_batches(spark, f"{store}/progress", "end timestamp, batch_id int")
+    second = A.MICROS_PER_SECOND  # all times below are epoch microseconds, so no time zone comes in
+    step = STEP * second
+    progress = read_batches(spark, f"{store}/progress", "end long, batch_id int")
     previous = progress.where(F.col("batch_id") < batch_id).agg(F.max("end")).first()[0]
-    step = dt.timedelta(seconds=STEP)
-    hi = max(span["hi"], previous) if previous is not None else span["hi"]
-    end = dt.datetime.fromtimestamp((hi.timestamp() // STEP) * STEP, dt.timezone.utc).replace(tzinfo=None)
-    lo_tick = dt.datetime.fromtimestamp(-(-span["lo"].timestamp() // STEP) * STEP, dt.timezone.utc).replace(
-        tzinfo=None)
-    start = lo_tick if previous is None else min(lo_tick, previous + step)
-    first_needed = start - dt.timedelta(seconds=LOOKBACK + HOLD)
+    end = max(span["hi"], previous or 0) // step * step
+    lowest = -(-span["lo"] // step) * step
+    start = lowest if previous is None else min(lowest, previous + step)
+
+    def at(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros).cast("long"))
+
+    needed = at(start - (LOOKBACK + HOLD) * second)
     samples = spark.read.parquet(f"{store}/samples").where(
-        (F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(first_needed.date()))
-        & (F.col("ts") > F.lit(first_needed)) & (F.col("ts") <= F.lit(end)))
-    states = A.service_down(samples.drop("batch_id", "day"), start - dt.timedelta(seconds=HOLD), end)
-    write_batch(states.where(F.col("eval_ts") >= F.lit(start)), f"{store}/states", batch_id)
-    write_batch(spark.createDataFrame([(end,)], "end timestamp"), f"{store}/progress", batch_id)
+        (F.col("batch_id") <= batch_id) & (F.col("day") >= F.to_date(needed)) & (F.col("ts") > needed) & (F.col("ts") <= at(end)))
+    states = A.service_down(samples.drop("batch_id", "day"), at(start - HOLD * second), at(end))
+    write_batch(states.where(F.col("eval_ts") >= at(start)), f"{store}/states", batch_id)
+    write_batch(spark.createDataFrame([(end,)], "end long"), f"{store}/progress", batch_id)
     batch.unpersist()
 
 

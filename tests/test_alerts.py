@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from coinstream.operators import alerts as A
 from coinstream.plans import alerts as AL
@@ -45,7 +46,6 @@ def test_transitions_cover_disappearing_series(spark):
     t0 = dt.datetime(2026, 1, 1)
     rows = [("a", "x", t0, "pending"), ("a", "x", t0 + dt.timedelta(seconds=15), "firing")]
     states = spark.createDataFrame(rows, "job string, instance string, eval_ts timestamp, state string")
-    from pyspark.sql import functions as F
     got = A.transitions(states, ["job", "instance"], 15, F.lit(t0 + dt.timedelta(minutes=5))).orderBy(
         "eval_ts").collect()
     assert [(r["from_state"], r["to_state"]) for r in got] == [
@@ -83,8 +83,9 @@ def test_notifications_brute_force(spark):
     rows += [("Down", "a:1", t0 + i * dt.timedelta(seconds=15)) for i in range(4)]
     rows += [("Down", "b:2", t0 + dt.timedelta(seconds=30) + i * dt.timedelta(seconds=15)) for i in range(4)]
     firing = spark.createDataFrame(rows, "alertname string, instance string, eval_ts timestamp")
+    end = F.lit(t0 + dt.timedelta(days=1))
     got = sorted((r["alertname"], r["notify_ts"], r["kind"], tuple(r["alerts"]))
-                 for r in notifications(firing, {"Crash": 60, "Down": 15}).collect())
+                 for r in notifications(firing, {"Crash": 60, "Down": 15}, {"Crash": end, "Down": end}).collect())
     wait = dt.timedelta(seconds=10)
     want = [("Crash", t0 + wait, "firing", ("",)), ("Crash", t0 + dt.timedelta(hours=1) + wait, "repeat", ("",)),
             ("Crash", t0 + dt.timedelta(hours=2) + wait, "repeat", ("",)),

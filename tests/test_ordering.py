@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from coinstream.operators.asof import asof_latest
-from coinstream.operators.ordering import number_rows, number_rows_bounded
+from coinstream.operators.ordering import number_rows
 
 
 def _rows(n=3000, seed=5):
@@ -20,16 +20,6 @@ def test_distributed_numbering_matches_sorted_order(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(want)}
 
 
-def test_bounded_numbering_falls_back_when_large(spark):
-    rows = _rows(200)
-    df = spark.createDataFrame(rows, "id int, key string, v int")
-    order = [F.asc("v"), F.asc("id")]
-    small = {r["id"]: r["position"] for r in number_rows_bounded(df, order).collect()}
-    large = {r["id"]: r["position"] for r in number_rows_bounded(df, order, limit=10).collect()}
-    want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[2], r[0])))}
-    assert small == want == large
-
-
 def test_asof_matches_brute_force_with_hot_key(spark):
     rnd = random.Random(11)
     refs = [(k, t, i, float(rnd.randrange(100))) for i, (k, t) in enumerate(
@@ -39,18 +29,9 @@ def test_asof_matches_brute_force_with_hot_key(spark):
     rdf = spark.createDataFrame(refs, "key string, t long, o int, v double").withColumn(
         "t", F.timestamp_seconds("t"))
     pdf = spark.createDataFrame(probes, "pid int, key string, t long").withColumn("t", F.timestamp_seconds("t"))
-    got = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found", chunks=6,
-                                                      small_limit=None).collect()}
-    small = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found").collect()}
+    got = {r["pid"]: r["found"] for r in asof_latest(pdf, rdf, ["key"], "t", "t", "o", "v", "found", chunks=6).collect()}
     want = {}
     for pid, key, t in probes:
         cands = [(rt, ro, v) for k, rt, ro, v in refs if k == key and rt <= t]
         want[pid] = max(cands)[2] if cands else None
-    assert got == want == small
-
-
-def test_small_check_uses_the_upper_bound_table(spark):
-    from coinstream.operators.ordering import is_small
-    big = spark.range(50)
-    small = big.where("id < 3")
-    assert is_small(small, 10) and not is_small(small, 10, upper_bound=big) and is_small(small, 100, upper_bound=big)
+    assert got == want
