@@ -11,7 +11,8 @@ most ``(1 - t) / (1 + t) * (a + b)``. The join uses that bound twice.
   size, so words are compared within size bands, each set being in two.
 * A second sketch of ``SKETCH_BITS`` bits flips one bit per shingle. Its Hamming
   distance never exceeds the number of differing shingles, so pairs above the
-  bound are dropped before any text is compared.
+  bound are dropped before any text is compared. What is left is held against
+  sketches that grow with the sets, since large sets fill a fixed one.
 
 Surviving pairs are verified on their whole texts. Groups are never expanded
 into all pairs: each word's sets are first compared with one of them and merged
@@ -124,6 +125,32 @@ def _verify(batches, size: int, percent: int):
                 yield piece.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _long_sketches(batches, size: int):
+    """Parity sketches with at least two bits per shingle, packed into bytes."""
+    for batch in batches:
+        for part in slices(batch):
+            shingles, bounds = hash_shingles(hash_words(part.column("text")), size)
+            sketches = []
+            for i in range(part.num_rows):
+                own = np.unique(shingles[bounds[i]:bounds[i + 1]])
+                bits = max(SKETCH_BITS, 1 << (2 * len(own)).bit_length())
+                odd = np.bincount((own & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sketches, pa.binary())], ["doc_id", "sketch"])
+
+
+def _within_bound(batches, percent: int):
+    """Keep the pairs whose long sketches allow a link; the longer sketch is folded to the other's length."""
+    for batch in batches:
+        kept = []
+        for n, a, b in zip(*(batch.column(c).to_pylist() for c in ("n", "sketch_a", "sketch_b")), strict=True):
+            x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+            length = min(len(x), len(y))
+            x, y = (np.bitwise_xor.reduce(v.reshape(-1, length)) for v in (x, y))
+            kept.append((100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * n)
+        yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(kept, pa.bool_()))
+
+
 def _close(percent: int) -> Column:
     """Whether the sketches ``bits``/``bits_b`` of sets with ``n``/``n_b`` shingles allow a link."""
     distance = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i))))
@@ -135,11 +162,17 @@ def _close(percent: int) -> Column:
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets that link, judged on the texts of one document each."""
     pairs = materialize(
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b")), "b"), "pairs")
+        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a"), F.col("n").alias("n_a")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b"), F.col("n").alias("n_b")), "b"), "pairs")
     needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
     few = materialize(keep_possible(texts, F.col("doc_id"), filter_of(needed, "doc_id")).join(
         needed, "doc_id", "left_semi"), "pair-texts")
+    # long sets outgrow the fixed sketch; theirs grows with them and still is a small part of the text
+    long = materialize(few.mapInArrow(partial(_long_sketches, size=size), "doc_id long, sketch binary"), "long-sketches")
+    pairs = materialize(
+        pairs.join(long.toDF("doc_a", "sketch_a"), "doc_a").join(long.toDF("doc_b", "sketch_b"), "doc_b").select(
+            "a", "b", "doc_a", "doc_b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", "sketch_b").mapInArrow(
+            partial(_within_bound, percent=percent), "a long, b long, doc_a long, doc_b long"), "near-pairs")
     both = pairs.join(few.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")), "doc_a").join(
         few.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")), "doc_b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
