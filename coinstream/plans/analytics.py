@@ -122,7 +122,7 @@ FROM j WHERE (CAST(price_1h_ago AS DOUBLE) - CAST(price_usd AS DOUBLE)) / CAST(p
 
 MARKET_CUBE_SQL = """
 SELECT CAST(grouping(day, asset_id) AS INTEGER) AS level, day, asset_id, count(*) AS rows,
-       CAST(avg(price_usd) AS DOUBLE) AS avg_price, max(market_cap_usd) AS max_cap,
+       CAST(sum(price_usd) AS DOUBLE) / nullif(count(price_usd), 0) AS avg_price, max(market_cap_usd) AS max_cap,
        sum(volume_24h_usd) AS total_volume
 FROM (SELECT *, CAST(ingestion_timestamp AS DATE) AS day FROM price_rows WHERE ingestion_timestamp IS NOT NULL) t
 GROUP BY CUBE (day, asset_id)"""
