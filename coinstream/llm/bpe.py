@@ -48,10 +48,6 @@ class WordEncoder:
         spec = json.loads(content if content is not None else open(path, encoding="utf-8").read())
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = {**model["vocab"], **self.special}
-        self.strings = [""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.strings[i] = name
         self.ids = {(n.removesuffix(suffix) + _END if n.endswith(suffix) else n): i for n, i in model["vocab"].items()}
         self.units = {i: n for n, i in self.ids.items()}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -72,7 +68,7 @@ class WordEncoder:
         for unit, i in self.ids.items():
             self.automaton.add_word(unit[::-1], i)
         self.automaton.make_automaton()
-        self.final = np.zeros(len(self.strings), bool)
+        self.final = np.zeros(max(self.units) + 1, bool)
         self.final[[i for u, i in self.ids.items() if u.endswith(_END)]] = True
         self.apart: dict[int, bool] = {}
         self._forget()
@@ -238,8 +234,19 @@ def _encode(batches, vocabulary):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
 
+@cache
+def _spellings(content: str) -> pa.Array:
+    """The string of every token id; all that decoding needs of a vocabulary."""
+    spec = json.loads(content)
+    names = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+    strings = [""] * (max(names.values()) + 1)
+    for name, i in names.items():
+        strings[i] = name
+    return pa.array(strings)
+
+
 def _decode(batches, vocabulary):
-    strings = pa.array(_encoder(vocabulary.value).strings)
+    strings = _spellings(vocabulary.value)
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
@@ -250,6 +257,10 @@ def _decode(batches, vocabulary):
             yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(names, " ")], [*part.schema.names, "decoded"])
 
 
+def _encode_and_decode(batches, vocabulary):
+    return _decode(_encode(batches, vocabulary), vocabulary)
+
+
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Path of a vocabulary file in ``folder``, by default the one named in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -276,3 +287,11 @@ def decode_tokens(encoded: DataFrame, path: str) -> DataFrame:
     rows = encoded.select("doc_id", "ids")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(partial(_decode, vocabulary=_share(rows, path)), f"doc_id {kind}, ids array<int>, decoded string")
+
+
+def round_trip(documents: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids, decoded``: ``decode_tokens`` of ``encode_documents``, in one Python worker per task."""
+    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(partial(_encode_and_decode, vocabulary=_share(rows, path)),
+                           f"doc_id {kind}, ids array<int>, decoded string")

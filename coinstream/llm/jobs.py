@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def token_digests(documents: DataFrame, path: str) -> DataFrame:
     """Number of tokens of every text, and digests of its token ids and of the text decoded from them."""
-    return bpe.decode_tokens(bpe.encode_documents(documents, path), path).select(
+    return bpe.round_trip(documents, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

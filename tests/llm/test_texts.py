@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from coinstream.llm.bpe import decode_tokens, encode_documents, vocabulary_file
+from coinstream.llm.bpe import decode_tokens, encode_documents, round_trip, vocabulary_file
 from coinstream.llm.fingerprints import Sampler, compare_with_edits, fingerprint_documents, likeness
 from coinstream.llm.passages import shared_passages
 from coinstream.llm.words import mix
@@ -96,6 +96,7 @@ def test_tokens_equal_the_reference_library(spark):
     library = Tokenizer.from_file(path)
     got = {r.doc_id: r for r in decode_tokens(encode_documents(docs, path), path).collect()}
     assert len(got) == len(rows)
+    assert {r.doc_id: r for r in round_trip(docs, path).collect()} == got
     for d, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[d].ids == ids, text
