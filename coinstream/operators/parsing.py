@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinstream.functions.conform import element_reject_reason, is_nan, lenient_number, to_decimal
 from coinstream.schemas import (ENVELOPE_OUTLINE, PRICE_NUMERIC_FIELDS, PRICE_TEXT_FIELDS, PRICE_VALUE_COLUMNS,
-                                RANK_FIELD, envelope_struct)
+                                RANK_FIELD, asset_struct, envelope_struct)
 
 MESSAGE_KEY = ["partition", "offset"]
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -31,9 +32,12 @@ def wire_time(text: Column) -> Column:
                       F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")))
 
 
-def explode_elements(envelopes: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per array element with its 0-based ``pos``; a NULL or empty array gives none."""
-    return envelopes.select(*keep, F.posexplode("env.raw_data").alias("pos", "el"))
+def _texts_typed(el: Column, numbers: str) -> Column:
+    """The element with text fields that hold no JSON string set to NULL."""
+    texts = [w for w, _, _ in PRICE_TEXT_FIELDS]
+    cleaned = [F.when(F.schema_of_variant(el[w]) == "STRING", F.variant_get(el[w], "$", "string")).alias(w) for w in texts]
+    others = [el[n].alias(n) for n in asset_struct(numbers).names if n not in texts]
+    return F.when(el.isNotNull(), F.struct(*cleaned, *others))
 
 
 def typed_price_columns(el: Column) -> list[Column]:
@@ -51,28 +55,31 @@ def parse_messages(messages: DataFrame, numbers: str = "double", null_element_fa
     (not a JSON object), ``null_array`` (raw_data is JSON null) or
     ``bad_element`` (an element that is neither object nor null, which makes
     the typed array NULL). With ``null_element_faults`` a ``null`` element
-    faults the message too (``null_element``), as the zero-filling load
-    requires. A missing or empty array is not a fault; a NULL value has no
+    faults the message too (``null_element``), and so does a NULL value, as the
+    zero-filling load requires. A missing or empty array is not a fault; a NULL value has no
     content. The slower outline parses run only for messages whose array did
     not parse. ``elements`` is the array length, NULL when there is no array.
     """
     dec = decode_messages(messages)
-    env = F.from_json("json", envelope_struct(numbers))
-    parsed = dec.select(*MESSAGE_KEY, "timestamp", "json", env.alias("env"))
+    # read as the only element of an array, so that text after the object makes the message unparseable
+    whole = F.from_json(F.concat(F.lit("["), "json", F.lit("]")), T.ArrayType(envelope_struct(numbers)))
+    single = dec.select(*MESSAGE_KEY, "timestamp", "json", whole.alias("whole")).select(
+        *MESSAGE_KEY, "timestamp", "json", F.when(F.size("whole") == 1, F.get("whole", F.lit(0))).alias("env"))
+    typed = F.transform("env.raw_data", lambda e: _texts_typed(e, numbers))
+    parsed = single.select(*MESSAGE_KEY, "timestamp", "json", F.col("env").withField("raw_data", typed).alias("env"))
     raw = F.col("env.raw_data")
-    keys = F.json_object_keys("json")
     outline = F.from_json("json", ENVELOPE_OUTLINE)["raw_data"]
-    has_raw = F.coalesce(F.array_contains(keys, "raw_data"), F.lit(False))
+    has_raw = F.coalesce(F.array_contains(F.json_object_keys("json"), "raw_data"), F.lit(False))
     fault = (F.when(F.col("json").isNull() | raw.isNotNull(), F.lit(None).cast("string"))
-             .when(keys.isNull(), F.lit("unparseable"))
-             .when(has_raw & F.get_json_object("json", "$.raw_data").isNull(), F.lit("null_array"))
-             .when(outline.isNotNull(), F.lit("bad_element"))
-             .when(has_raw, F.lit("bad_element")))
+             .when(F.col("env").isNull(), F.lit("unparseable"))
+             .when(F.from_json("json", "raw_data string")["raw_data"].isNotNull(), F.lit("bad_element"))
+             .when(has_raw, F.lit("null_array")))
     if null_element_faults:
-        fault = F.when(F.coalesce(F.exists(raw, lambda e: e.isNull()), F.lit(False)), F.lit("null_element")) \
-            .otherwise(fault)
+        fault = (F.when(F.col("json").isNull(), F.lit("unparseable"))
+                 .when(F.coalesce(F.exists(raw, lambda e: e.isNull()), F.lit(False)), F.lit("null_element"))
+                 .otherwise(fault))
     elements = F.when(raw.isNotNull(), F.size(raw)).when(
-        F.col("json").isNotNull() & raw.isNull(), F.when(outline.isNotNull(), F.size(outline)))
+        F.col("env").isNotNull(), F.when(outline.isNotNull(), F.size(outline)))
     return parsed.select("*", fault.alias("fault"), elements.cast("int").alias("elements"))
 
 
@@ -141,7 +148,13 @@ def drain_elements(parsed: DataFrame) -> DataFrame:
     over-long text reject the row (``reason``).
     """
     el = parsed.where(F.col("fault").isNull()).select(*MESSAGE_KEY, F.posexplode("env.raw_data").alias("pos", "el"))
-    e = F.col("el")
+    cols, reason = _drained(F.col("el"))
+    return el.select(*MESSAGE_KEY, F.col("pos").cast("int").alias("pos"),
+                     *[cols[c].alias(c) for c in PRICE_VALUE_COLUMNS], reason.alias("reason"))
+
+
+def _drained(e: Column) -> tuple[dict[str, Column], Column]:
+    """The zero-filled columns of one element, and why it is skipped (NULL when it is not)."""
     not_numeric = F.lit(False)
     nan = F.lit(False)
     over = F.lit(False)
@@ -164,5 +177,15 @@ def drain_elements(parsed: DataFrame) -> DataFrame:
         too_long = too_long | F.coalesce(F.length(e[wire]) > limit, F.lit(False))
     reason = (F.when(not_numeric, F.lit("not_numeric")).when(nan, F.lit("nan")).when(over, F.lit("overflow"))
               .when(too_long, F.lit("text_too_long")))
-    return el.select(*MESSAGE_KEY, F.col("pos").cast("int").alias("pos"),
-                     *[cols[c].alias(c) for c in PRICE_VALUE_COLUMNS], reason.alias("reason"))
+    return cols, reason
+
+
+def drain_load_stats(parsed: DataFrame) -> DataFrame:
+    """Per message of the zero-filling load: elements, rows loaded and skipped, and whether it was kept out whole."""
+    faulted = F.col("fault").isNotNull()
+    n = F.coalesce("elements", F.lit(0)).cast("long")
+    good = F.coalesce(F.size(F.filter("env.raw_data", lambda e: _drained(e)[1].isNull())), F.lit(0)).cast("long")
+    counted = parsed.select(*MESSAGE_KEY, faulted.cast("long").alias("quarantined"), n.alias("elements"),
+                            F.when(faulted, F.lit(0).cast("long")).otherwise(good).alias("loaded"))
+    return counted.select(*MESSAGE_KEY, F.lit(1).cast("long").alias("messages"), "quarantined", "elements", "loaded",
+                          (F.col("elements") - F.col("loaded")).alias("skipped"))

@@ -8,6 +8,7 @@ table it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinstream.session import run_folder
 from coinstream.sinks.files import read_batches
@@ -34,6 +35,22 @@ def drain_messages_to_prices(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, f"{run}/prices", loads.LOADED_DDL).drop("batch_id")
 
 
+def drain_run_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows loaded and skipped per message and in total, for two catch-up runs that share one committed position."""
+    folder = run_folder(spark, "drain_run_report")
+    reports = []
+    for run in (1, 2):
+        stats = f"{folder}/stats-{run}"
+        loads.start_drain_load(spark, table_path(base, "topic_messages"), f"{folder}/prices", f"{folder}/rejects",
+                               stats, f"{folder}/checkpoint").awaitTermination()
+        messages = read_batches(spark, stats, loads.STATS_DDL).drop("batch_id")
+        counts = messages.columns[2:]
+        total = messages.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]).select(
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *counts)
+        reports.append(messages.unionByName(total).select(F.lit(run).alias("run"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
 def stream_dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages kept after dropping envelopes re-published within an hour of their first copy."""
     run = run_folder(spark, "stream_dedupe_messages")

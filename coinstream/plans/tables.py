@@ -45,6 +45,25 @@ def apply_retention(spark: SparkSession, base: str, lake_root: str, prices_root:
     return R.retention_report(lake, prices, now)
 
 
+def retention_apply(spark: SparkSession, base: str, now=None) -> DataFrame:
+    """Publish both retained tables and hold the rows found in them against the report; a difference fails the job.
+
+    ``now`` is by default 30 days after the hour of the newest stored document.
+    """
+    if now is None:
+        newest = read_table(spark, base, "lake_documents").agg(F.max("fetched_at").alias("at"))
+        now = newest.select(F.date_trunc("hour", "at") + F.expr("INTERVAL 30 DAYS")).scalar()
+    folder = run_folder(spark, "retention_apply")
+    report = apply_retention(spark, base, f"{folder}/lake", f"{folder}/prices", now)
+    found = [read_current(spark, f"{folder}/{root}").agg(
+        F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("published"), F.min(ts).alias("oldest"))
+        for root, table, ts in (("lake", "lake_documents", "fetched_at"), ("prices", "price_rows", "ingestion_timestamp"))]
+    checked = F.when(F.col("published") == F.col("kept"), F.col("published")).otherwise(
+        F.raise_error(F.lit("published rows differ from the retention report")).cast("long"))
+    return report.join(found[0].unionByName(found[1]), "table_name").select(
+        "table_name", "cutoff", "kept", "removed", checked.alias("published"), "oldest")
+
+
 def load_quote_feed_job(spark: SparkSession, base: str, root: str) -> int:
     """Append the quote feed to the price table at ``root``; returns the number of rows added."""
     from coinstream.operators.quality import load_quotes

@@ -44,16 +44,18 @@ PRICE_COLUMNS = ["id", *PRICE_VALUE_COLUMNS, "ingestion_timestamp"]
 WIRE_NUMERIC = [w for w, _, _ in PRICE_NUMERIC_FIELDS]
 
 
-def asset_struct(numbers: str = "double") -> T.StructType:
+def asset_struct(numbers: str = "double", texts: T.DataType = T.StringType()) -> T.StructType:
     """One asset object as the loaders read it.
 
+    With ``texts`` as variants the text fields keep the JSON type they came in.
+
     ``numbers="double"`` is the strict typed reading (a string price is NULL);
     ``numbers="string"`` keeps every numeric leaf as its JSON text so a lenient
     loader can accept ``"1.5"`` and report ``"n/a"``.
     """
     num = T.DoubleType() if numbers == "double" else T.StringType()
     rank = T.IntegerType() if numbers == "double" else T.StringType()
-    fields = [T.StructField(w, T.StringType()) for w, _, _ in PRICE_TEXT_FIELDS]
+    fields = [T.StructField(w, texts) for w, _, _ in PRICE_TEXT_FIELDS]
     fields += [T.StructField(w, num) for w in WIRE_NUMERIC]
     fields += [T.StructField(RANK_FIELD[0], rank), T.StructField("ingestion_timestamp", T.StringType())]
     return T.StructType(fields)
@@ -66,7 +68,7 @@ def envelope_struct(numbers: str = "double") -> T.StructType:
         T.StructField("source", T.StringType()),
         T.StructField("fetched_at", T.StringType()),
         T.StructField("data_points", T.LongType()),
-        T.StructField("raw_data", T.ArrayType(asset_struct(numbers))),
+        T.StructField("raw_data", T.ArrayType(asset_struct(numbers, T.VariantType()))),
     ])
 
 

@@ -30,8 +30,8 @@ LOADED_DDL = ("partition int, offset bigint, pos int, asset_id string, symbol st
               "ath_change_percentage decimal(10,4), circulating_supply decimal(24,2), total_supply decimal(24,2), "
               "rank int, ingestion_timestamp timestamp")
 QUARANTINE_DDL = "partition int, offset bigint, pos int, reason string, value string"
-STATS_DDL = ("partition int, offset bigint, envelope_id string, source string, elements int, loaded bigint, "
-             "rejected bigint")
+STATS_DDL = ("partition int, offset bigint, messages bigint, quarantined bigint, elements bigint, loaded bigint, "
+             "skipped bigint")
 
 
 def _load_time() -> Column:
@@ -88,10 +88,7 @@ def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str,
     faults = (parsed.where(F.col("fault").isNotNull())
               .select(*P.MESSAGE_KEY, F.lit(None).cast("int").alias("pos"), F.col("fault").alias("reason")))
     write_batch(skipped.unionByName(faults), rejects, batch_id)
-    per_message = rows.groupBy(*P.MESSAGE_KEY).agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("skipped"))
-    write_batch(per_message, stats, batch_id)
+    write_batch(P.drain_load_stats(parsed), stats, batch_id)
     rows.unpersist()
     parsed.unpersist()
 

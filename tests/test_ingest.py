@@ -58,6 +58,28 @@ def test_drain_edge_cases(spark):
     assert [r["fault"] for r in parsed.orderBy("offset").collect()] == [None, "null_element"]
 
 
+def test_wrong_types_and_text_after_the_message(spark):
+    # made-up envelopes: text fields of other JSON types, and messages followed by more text
+    values = ['{"_id": "a", "raw_data": [{"id": 5, "symbol": {"x": 1}, "name": true}, {"id": "5", "name": "T"}]}',
+              '{"_id": "b", "raw_data": [{"id": "x"}]} tail', '{"_id": "c", "raw_data": [{"id": "x"}]}{"_id": "d"}',
+              '{"_id": "e", "raw_data": [{"id": "x", "current_price": NaN}, 5]}', '{"_id": "f", "raw_data": {"id": "x"}}']
+    parsed = P.parse_messages(_messages(spark, values))
+    got = [(r["offset"], r["asset_id"], r["symbol"], r["name"]) for r in P.stream_price_rows(parsed).orderBy("pos").collect()]
+    assert got == [(0, None, None, None), (0, "5", None, "T")]
+    assert {r["offset"]: r["reason"] for r in P.quarantine(parsed).collect()} == {
+        1: "unparseable", 2: "unparseable", 3: "bad_element", 4: "bad_element"}
+
+
+def test_drain_report_of_two_runs(spark, data_root):
+    report = streams.drain_run_report(spark, f"{data_root}/sf0.01").collect()
+    totals = {r["run"]: r for r in report if r["offset"] is None}
+    messages = [r for r in report if r["offset"] is not None]
+    assert all(r["elements"] == r["loaded"] + r["skipped"] for r in report)
+    assert {r["run"] for r in messages} == {1} and totals[1]["messages"] == len(messages)
+    assert totals[1]["loaded"] == sum(r["loaded"] for r in messages) > 0
+    assert list(totals[2])[3:] == [0] * 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_loaded_plus_rejected_equals_elements(spark, data_root, scale):
     base = f"{data_root}/{scale}"

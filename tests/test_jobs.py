@@ -98,3 +98,10 @@ def test_quote_load_job_and_newest_relay(spark, data_root, scratch):
     sent = [json.loads(bytes(r["value"]).decode())["_id"] for r in spark.read.parquet(f"{scratch}/topic").collect()]
     newest = max(r["_id"] for r in docs.select("_id").collect())
     assert sent == [newest, newest]
+
+
+def test_published_tables_hold_what_the_retention_report_keeps(spark, sf0001):
+    report = {r["table_name"]: r for r in tables.retention_apply(spark, sf0001).collect()}
+    assert set(report) == {"lake_documents", "price_rows"}
+    assert all(r["published"] == r["kept"] and (r["oldest"] is None or r["oldest"] >= r["cutoff"]) for r in report.values())
+    assert report["lake_documents"]["removed"] > 0
