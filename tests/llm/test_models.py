@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coinstream.llm import interpolated_lm
 from coinstream.llm.interpolated_lm import score_documents, train_mixture
 from coinstream.llm.language_id import UNKNOWN, predict_language, train_language_model
 from coinstream.llm.toxicity import score_toxicity, train_toxicity
@@ -59,6 +61,27 @@ def test_mixture_beats_word_counts_on_unseen_text(spark):
     assert total[1] / total[2] < -1.5
 
 
+def test_pairs_of_rare_words_have_their_estimate(spark, monkeypatch):
+    monkeypatch.setattr(interpolated_lm, "COMMON", 0.0025)  # half of the words and most pairs are looked up in joins
+    monkeypatch.setattr(interpolated_lm, "COMMON_PAIR", 0.0025)
+    docs, rows = made_up_documents(spark, ["red green " * 500] * 2)
+    words, pairs = Counter(), Counter()
+    for _, text in (r for r in rows if r[0] % 2):
+        words.update(tokens(text))
+        pairs.update(zip(["end of text", *tokens(text)], tokens(text)))
+    total = sum(words.values())
+    model, counts = train_mixture(docs.where("doc_id % 2 = 1"))
+    assert sorted(r.uses for r in model.all_pairs.collect()) == sorted(pairs.values())
+    assert 0 < len(model.pairs) < len(pairs)
+    model.weights = np.tile([0.5, 0.3, 0.2], (interpolated_lm.BUCKETS, 1))
+    got = {r.doc_id: r.score for r in score_documents(docs, model, counts).collect()}
+    for d, text in rows:
+        own = tokens(text)
+        want = sum(math.log10(0.5 * pairs[c, w] / max(words[c], 1) + 0.3 * words[w] / total + 0.2 / (len(words) + 1))
+                   for c, w in zip(["end of text", *own], own))
+        assert got[d] == pytest.approx(want, rel=1e-9)
+
+
 def test_language_model_of_odd_tables(spark):
     model, counts = train_mixture(empty_documents(spark))
     assert score_documents(empty_documents(spark), model, counts).count() == 0
