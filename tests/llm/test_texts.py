@@ -83,6 +83,43 @@ def test_planted_passages_are_found_and_others_are_not(spark):
         assert 110 - 14 <= r.end_word <= 110
 
 
+def planted(rng, *passages):
+    """Documents that hold one of the passages each, between words of their own (all made up for the test)."""
+    return [" ".join([f"x{rng.random()}" for _ in range(30)] + p + [f"y{rng.random()}" for _ in range(30)]) for p in passages]
+
+
+def test_length_and_density_hold_for_the_aligned_words(spark):
+    rng = random.Random(7)
+    rows, want = [], {}
+    for i in range(0, 400, 2):
+        size, inserted = [(51, [25]), (60, [20, 40]), (49, []), (45, [])][i // 2 % 4]
+        passage = [f"w{rng.random()}" for _ in range(size)]
+        edited = list(passage)
+        for at in reversed(inserted):
+            edited.insert(at, "added")
+        rows += zip((i, i + 1), planted(rng, passage, edited))
+        if inserted:
+            want[i] = (i + 1, 30, 30 + size, 30, 30 + size + len(inserted), size)
+            want[i + 1] = (i, 30, 30 + size + len(inserted), 30, 30 + size, size)
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == want
+
+
+def test_passages_of_common_lines_are_found(spark):
+    rng = random.Random(8)
+    first, second = ([f"{c}{rng.random()}" for _ in range(30)] for c in "ab")
+    texts = planted(rng, first, second, first + second, first + second, first, second)
+    found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(2, 3, 30, 90, 30, 90, 60), (3, 2, 30, 90, 30, 90, 60)}
+
+
+def test_passages_that_repeat_their_words_are_found(spark):
+    rng = random.Random(9)
+    texts = planted(rng, ["la", "li", "lu"] * 20, ["la", "li", "lu"] * 20)
+    found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(2 - r.doc_id - r.partner_id, r.start_word, r.end_word) for r in found} == {(1, 30, 90)}
+
+
 def test_passages_of_odd_tables(spark):
     assert shared_passages(empty_documents(spark)).count() == 0
     assert shared_passages(repeated_rows(spark)).count() == 0
