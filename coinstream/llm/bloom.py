@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 23  # one megabyte
+MOST_BITS = 1 << 27  # 16 megabytes, the most that is broadcast: fits 8 million keys; more keys let more rows through
 _SEEDS = (11, 29, 47)
 
 
@@ -19,6 +20,11 @@ def slots(key: Column, bits: int = BITS) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(bits)) for seed in _SEEDS]
 
 
+def bits_for(keys: int) -> int:
+    """Size of a filter in which at most a fifth of the positions is hit, up to ``MOST_BITS``."""
+    return min(max(BITS, 1 << (16 * keys - 1).bit_length()), MOST_BITS) if keys else BITS
+
+
 def bitmap(positions: DataFrame, bits: int = BITS) -> DataFrame:
     """One row ``bitmap array<long>`` with the bits of column ``slot`` set."""
     words = positions.groupBy(F.shiftright("slot", 6).alias("word")).agg(

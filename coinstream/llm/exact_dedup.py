@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.llm.bloom import BITS, bitmap, drop_rows, possible, slots
+from coinstream.llm.bloom import bitmap, bits_for, drop_rows, possible, slots
 from coinstream.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -25,18 +25,20 @@ def without_spaces(text: Column) -> Column:
     return text
 
 
-def resolve_copies(documents: DataFrame, bits: int = BITS) -> DataFrame:
+def resolve_copies(documents: DataFrame, bits: int | None = None) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``documents (doc_id, text, ...)``.
 
     Texts are equal when they are the same without white space; NULL counts as
     empty. Of equal texts the longest original stays, then the smallest
     ``doc_id`` (a row without one only if no copy has one). Rows repeating both
-    ``doc_id`` and text share one decision. Other columns are ignored.
+    ``doc_id`` and text share one decision. Other columns are ignored. The filter has ``bits`` positions,
+    by default as many as the number of rows needs.
     """
     text = F.col("text").cast("string")
     hashed = materialize(documents.select(
         "doc_id", F.coalesce(F.char_length(text), F.lit(0)).alias("length"),
         F.sha2(without_spaces(text), 256).alias("text_sha256")), "text-hashes")
+    bits = bits or bits_for(hashed.count())
 
     hits = hashed.select(F.explode(F.array(*slots(F.col("text_sha256"), bits))).alias("slot"))
     repeated = bitmap(hits.groupBy("slot").count().where("count > 1"), bits)

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from coinstream.llm.bloom import bits_for
 from coinstream.llm.exact_dedup import drop_copies, resolve_copies
 from coinstream.llm.mixing import leaf_budgets, mix_sources, share_budget
 from coinstream.llm.ngram_join import link_near_duplicates
@@ -57,6 +58,10 @@ def test_copies_match_a_dictionary(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, w in want.items() if w[2]}
 
 
+def test_filter_grows_with_the_rows():
+    assert [bits_for(n) for n in (0, 1000, 1 << 20, 5_000_000, 10**9)] == [1 << 23, 1 << 23, 1 << 24, 1 << 27, 1 << 27]
+
+
 def test_copies_of_odd_tables(spark):
     assert resolve_copies(empty_documents(spark)).count() == 0
     got = Counter((r.doc_id, r.keep_id, r.group_size) for r in resolve_copies(repeated_rows(spark)).collect())
