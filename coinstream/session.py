@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # folders made by materialize
 
 
 def build_session(master: str = "local[*]", app: str = "coinstream", shuffle_partitions: int = 8,
@@ -77,7 +79,7 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     return store.exists(place) and store.getFileStatus(place).isFile()
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 
     Cuts the lineage: later steps read the same rows however often they use
@@ -85,5 +87,16 @@ def materialize(df, name: str):
     (for example, re-drawing a sampled range partitioning).
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            store, place = _file_system(table.sparkSession, path)
+            store.delete(place, True)
