@@ -13,8 +13,12 @@ from coinstream.llm.language_id import fold, predict_language, train_language_mo
 from coinstream.llm.mixing import mix_sources, word_count
 from coinstream.llm.ngram_join import link_near_duplicates
 from coinstream.llm.passages import shared_passages
+from coinstream.llm.ranked_search import search_documents
 from coinstream.llm.sharding import assign_shards
+from coinstream.llm.token_files import read_token_files, write_token_files
 from coinstream.llm.toxicity import score_toxicity, train_toxicity
+from coinstream.llm.vector_codes import digest, encode_vectors
+from coinstream.session import run_folder
 from coinstream.sources.tables import read_table
 
 LONG_FORM_WORDS = 1000
@@ -84,6 +88,13 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     return token_digests(read_table(spark, base, "documents"), bpe.vocabulary_file())
 
 
+def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents to token files, and say from these where each document's ids lie."""
+    path = run_folder(spark, "token-files")
+    write_token_files(read_table(spark, base, "documents"), path, bpe.vocabulary_file(), end=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes that keep equal texts together."""
     return assign_shards(read_table(spark, base, "documents"))
@@ -94,3 +105,14 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     levels = mix_levels()
     return mix_sources(read_table(spark, base, "documents"), levels, MIX_WEIGHTS, share=0.5, epochs=3).select(
         "doc_id", levels["domain"].alias("domain"), "lang", "source", word_count(F.col("text")).alias("tokens"), "copies")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with the squared distance that each loses."""
+    codes, books = encode_vectors(read_table(spark, base, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents nearest in words to each benchmark item, to see where its text has leaked."""
+    return search_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

@@ -84,11 +84,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         start = stop
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text of the column."""
+def hash_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Hash every word of every text of the column; ``between`` says which byte values separate words."""
     data, offsets = text_buffer(texts)
     inside = np.empty(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     inside[-1] = False
     first = inside.copy()
     first[1:] &= ~inside[:-1]
