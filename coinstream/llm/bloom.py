@@ -40,30 +40,39 @@ def filter_of(keys: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     return bitmap(keys.select(F.explode(F.array(*slots(F.col(column), bits))).alias("slot")), bits)
 
 
-def possible(key: Column, bits: int = BITS) -> Column:
-    """Whether all bits of a key are set in the joined ``bitmap``."""
+def possible(key: Column, bits: int = BITS, name: str = "bitmap") -> Column:
+    """Whether all bits of a key are set in the joined column ``name``."""
     hit = F.lit(True)
     for slot in slots(key, bits):
-        word = F.get("bitmap", F.shiftright(slot, 6).cast("int"))
+        word = F.get(name, F.shiftright(slot, 6).cast("int"))
         hit = hit & (F.bit_get(word, slot.bitwiseAND(F.lit(63)).cast("int")) == 1)
     return hit
 
 
-def keep_possible(rows: DataFrame, key: Column, bits_row: DataFrame, bits: int = BITS) -> DataFrame:
-    """Rows whose key may be in the filter: all that are, and a few that are not."""
-    return rows.join(F.broadcast(bits_row), possible(key, bits)).select(*[rows[c] for c in rows.columns])
+def split_possible(rows: DataFrame, key: Column, flags: DataFrame, bits: int = BITS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key cannot be in a filter, and those whose key may be.
+
+    A NULL key is in no filter. ``rows`` may have any column names but ``_bitmap``.
+    """
+    hit = F.coalesce(possible(key, bits, "_bitmap"), F.lit(False))
+    marked = rows.join(F.broadcast(flags.toDF("_bitmap")))
+    return marked.where(~hit).drop("_bitmap"), marked.where(hit).drop("_bitmap")
+
+
+def keep_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` is among ``keys (column)``; only rows that the filter of the keys lets through are shuffled."""
+    wanted = keys.select(F.col(column).alias("_key")).distinct()
+    # an inner join stays above the filter; Spark would move a semi join below it, and so shuffle all rows
+    return split_possible(rows, F.col(column), filter_of(keys, column))[1].join(wanted, F.col(column) == F.col("_key")).drop("_key")
 
 
-def drop_rows(rows: DataFrame, keys: DataFrame, column: str, bits: int = BITS) -> DataFrame:
+def drop_rows(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """``rows`` without those whose ``column`` is among ``keys (column)``.
 
     Only rows that the filter of the keys lets through are shuffled for the
     exact comparison; all others pass straight on.
     """
-    flags = filter_of(keys, column, bits)
-    marked = rows.join(F.broadcast(flags.select("bitmap")))
-    hit = F.coalesce(possible(rows[column], bits), F.lit(False))
-    own = [rows[c] for c in rows.columns]
-    doubtful = marked.where(hit).select(*own)
-    gone = keys.select(F.col(column).alias("_gone")).distinct()
-    return marked.where(~hit).select(*own).union(doubtful.join(gone, doubtful[column] == F.col("_gone"), "left_anti"))
+    clear, doubtful = split_possible(rows, F.col(column), filter_of(keys, column))
+    gone = keys.select(F.col(column).alias("_key")).distinct()
+    # an outer join stays above the filter; Spark would move an anti join below it, and so shuffle all rows
+    return clear.union(doubtful.join(gone, F.col(column) == F.col("_key"), "left").where("_key is null").drop("_key"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.llm.bloom import bitmap, bits_for, drop_rows, possible, slots
+from coinstream.llm.bloom import bitmap, bits_for, filter_of, possible, slots, split_possible
 from coinstream.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -59,6 +59,22 @@ def resolve_copies(documents: DataFrame, bits: int | None = None) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of equal texts, all columns kept."""
-    copies = materialize(resolve_copies(documents).where("not kept and doc_id is not null").select("doc_id"), "copies")
-    return drop_rows(documents, copies, "doc_id")
+    """``documents`` with one row of each group of equal texts, all columns kept.
+
+    The row that stays is the one ``resolve_copies`` names. Rows are told apart by ``doc_id`` and text together,
+    so texts that share a ``doc_id`` are judged one by one. Of rows that repeat both, or have no ``doc_id``, the longest text stays.
+    """
+    names = documents.columns
+    rows = documents.toDF(*[f"_{i}" for i in range(len(names))])  # no name of a column can clash
+    doc_id, text = (F.col(f"_{names.index(c)}") for c in ("doc_id", "text"))
+    copies = resolve_copies(documents).where("group_size > 1")
+    # of each group and doc_id: gone, or kept by more than one row
+    unclear = materialize(copies.groupBy("text_sha256", "doc_id").agg(
+        F.first("kept").alias("stays"), F.count(F.lit(1)).alias("rows")).where("not stays or rows > 1"), "copies")
+    clear, doubtful = split_possible(rows, F.coalesce(doc_id, F.lit(-1)), filter_of(
+        unclear.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id")), "doc_id"))
+    judged = doubtful.withColumn("_text", F.sha2(without_spaces(text.cast("string")), 256)).join(
+        unclear, (F.col("_text") == F.col("text_sha256")) & doc_id.eqNullSafe(F.col("doc_id")), "left")
+    repeated = judged.where("stays").groupBy("_text").agg(
+        F.max_by(F.struct(*rows.columns), F.coalesce(F.char_length(text.cast("string")), F.lit(-1))).alias("row")).select("row.*")
+    return clear.union(judged.where("stays is null").select(*rows.columns)).union(repeated).toDF(*names)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from coinstream.llm.words import slices, text_buffer
 
@@ -183,6 +184,16 @@ def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataF
     return rows.mapInArrow(partial(_predict, model=shared), schema).drop("text")
 
 
+def label_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``documents (text, lang, ...)`` with the predicted language in ``lang``; rows whose text is in no language go."""
+    shared = documents.sparkSession.sparkContext.broadcast(model) if model is not None else None
+    names = ["text" if c == "text" else f"_{i}" for i, c in enumerate(documents.columns)]
+    rows = documents.withColumn("text", F.col("text").cast("string")).toDF(*names)
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    named = rows.mapInArrow(partial(_predict, model=shared), schema).where(F.col("lang_pred") != UNKNOWN)
+    return named.select(*[F.col("lang_pred" if c == "lang" else n).alias(c) for c, n in zip(documents.columns, names, strict=True)])
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The cross-validation fold of a document: its id's CRC-32 modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))

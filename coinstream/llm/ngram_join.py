@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstream.llm.bloom import filter_of, keep_possible
+from coinstream.llm.bloom import keep_rows
 from coinstream.llm.components import connected_components
 from coinstream.llm.words import U64, hash_shingles, hash_words, mix, slices
 from coinstream.session import materialize
@@ -165,8 +165,7 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, perce
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("first_id").alias("doc_a"), F.col("n").alias("n_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("first_id").alias("doc_b"), F.col("n").alias("n_b")), "b"), "pairs")
     needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-    few = materialize(keep_possible(texts, F.col("doc_id"), filter_of(needed, "doc_id")).join(
-        needed, "doc_id", "left_semi"), "pair-texts")
+    few = materialize(keep_rows(texts, needed, "doc_id"), "pair-texts")
     # long sets outgrow the fixed sketch; theirs grows with them and still is a small part of the text
     long = materialize(few.mapInArrow(partial(_long_sketches, size=size), "doc_id long, sketch binary"), "long-sketches")
     pairs = materialize(

@@ -1,14 +1,16 @@
 """Shards of nearly equal bytes that never split a group of equal texts.
 
-Groups are laid out in the order of their text hash, and the smallest shard
-capacity is found for which cutting that line greedily yields no more than the
-wanted number of shards. The line is never collected: the driver sees only sums
-over ranges of the hash and looks closer, range by range, where a cut may fall.
+Groups are laid out in a line: first those that outweigh an even share of what is
+left, one shard for each, then all others in the order of their text hash. The smallest
+shard capacity is found for which cutting the line greedily yields no more than the
+wanted number of shards. Within that capacity, each shard is cut where it comes nearest
+to an even share. The line is never collected: the driver sees only sums over ranges
+of the hash and looks closer, range by range, where a cut may fall.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from coinstream.session import materialize
 
 _STEP = 10  # every look divides a range into 2 ** _STEP parts
 _SLOT_GROUPS = 1 << 10
+_CLOSE = 1000  # a shard may miss its even share by one part in so many where smaller groups would allow better
 
 
 def _greedy(ends: list[int], capacity: int, shards: int) -> list[int] | None:
@@ -45,6 +48,35 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def even_cuts(ends: list[int], capacity: int, shards: int) -> list[int]:
+    """Where the second and later shards start: each holds about its share of what is left, none more than ``capacity``."""
+    earliest = [len(ends) - 1]  # first start from which 0, 1, ... shards can take all the rest
+    for _ in range(shards - 1):
+        earliest.append(bisect_left(ends, ends[earliest[-1]] - capacity))
+    cuts, at = [], 0
+    for later in range(shards - 1, 0, -1):
+        share = ends[at] + (ends[-1] - ends[at]) / (later + 1)
+        to = bisect_left(ends, share)
+        if to > at + 1 and share - ends[to - 1] < ends[to] - share:
+            to -= 1
+        at = min(max(to, earliest[later]), bisect_right(ends, ends[at] + capacity) - 1)
+        cuts.append(at)
+    return cuts
+
+
+def large_groups(rows: DataFrame, shards: int) -> list[int]:
+    """Places of the groups that outweigh an even share of what larger ones leave, largest first."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    heavy = rows.groupBy("place").agg(F.sum("size").alias("size")).where(F.col("size") * 8 * shards > total)  # fewer than 8 * shards
+    found = []
+    for place, size in sorted(heavy.collect(), key=lambda r: (-r[1], r[0])):
+        if size * (shards - len(found)) <= total or len(found) == shards - 1:
+            break
+        found.append(place)
+        total -= size
+    return found
+
+
 def _prefix(bits: int) -> Column:
     """The first ``bits`` bits of ``place``, an unsigned reading of the text hash."""
     return F.shiftrightunsigned("place", 64 - bits) if bits < 64 else F.col("place")
@@ -70,8 +102,11 @@ def find_cuts(rows: DataFrame, shards: int) -> list[int]:
             high = min(bisect_right(ends, ends[high] + capacity), len(ranges))
             open_ranges.update(i for i in range(low, min(high + 1, len(ranges))) if not ranges[i][2])
         if capacity == floor or not open_ranges:
-            starts = _greedy(ends, capacity, shards) or [0]
-            return [prefix << (64 - bits) if bits else 0 for (bits, prefix), _, _ in (ranges[i] for i in starts[1:])]
+            starts = even_cuts(ends, capacity, shards)
+            open_ranges = {i for s in starts for i in (s - 1, s) if 0 <= i < len(ranges) and not ranges[i][2]
+                           and ranges[i][1] * shards * _CLOSE > ends[-1]}
+            if not open_ranges:
+                return [ranges[i][0][1] << (64 - ranges[i][0][0]) if ranges[i][0][0] else 0 for i in starts if i < len(ranges)]
         wanted: dict[int, list[int]] = {}
         for i in open_ranges:
             wanted.setdefault(ranges[i][0][0], []).append(ranges[i][0][1])
@@ -104,10 +139,14 @@ def assign_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     rows = materialize(documents.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text).alias("place"), F.pmod(F.xxhash64("doc_id"), F.lit(_SLOT_GROUPS)).alias("part")), "sized-documents")
-    cuts = find_cuts(rows, shards)
-    shard = F.lit(0)
+    large = large_groups(rows, shards)
+    alone = F.col("place").isin(large) if large else F.lit(False)
+    cuts = find_cuts(rows.where(~alone), shards - len(large))
+    shard = F.lit(len(large))
     for cut in cuts:
         shard = shard + (F.col("place").bitwiseXOR(flip) >= F.lit(_signed(cut ^ (1 << 63))).cast("long")).cast("int")
+    for i, place in enumerate(large):
+        shard = F.when(F.col("place") == place, i).otherwise(shard)
     placed = rows.withColumn("shard", shard)
     # slots are numbered within many small parts of a shard, each starting after the parts before it
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,11 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from coinstream.llm.bloom import bits_for
+from coinstream.llm.bloom import bits_for, drop_rows, keep_rows
 from coinstream.llm.exact_dedup import drop_copies, resolve_copies
 from coinstream.llm.mixing import leaf_budgets, mix_sources, share_budget
 from coinstream.llm.ngram_join import link_near_duplicates
-from coinstream.llm.sharding import assign_shards, smallest_capacity
+from coinstream.llm.sharding import assign_shards, even_cuts, smallest_capacity
+from coinstream.session import materialize
 from tests.llm.rows import empty_documents, made_up_documents, repeated_rows
 
 
@@ -124,3 +125,47 @@ def test_mixture_meets_budgets_from_below(spark):
         assert budget - longest - 1 < used[leaf] <= budget + 1e-6
     assert mix_sources(empty_documents(spark), levels, weights, 0.5).count() == 0
     assert mix_sources(repeated_rows(spark), levels, weights, 1.0).count() == 5
+
+
+def test_copies_are_judged_by_row(spark):
+    kind = "doc_id long, text string, bitmap string, _0 int"
+    rows = [(1, "a copy", "x", 1), (1, "a text of its own", "x", 2), (2, "a  copy", "y", 3), (None, "no id", "y", 4), (None, "no id", "z", 5),
+            (3, "twice", "z", 6), (3, "tw ice", "z", 7), (4, None, None, None), (5, "", None, None)]
+    kept = drop_copies(spark.createDataFrame(rows, kind))
+    assert kept.columns == ["doc_id", "text", "bitmap", "_0"]
+    got = kept.collect()
+    assert sorted("".join((r.text or "").split()) for r in got) == ["", "acopy", "atextofitsown", "noid", "twice"]
+    assert {(r.doc_id, r.text) for r in got} >= {(1, "a text of its own"), (2, "a  copy"), (3, "tw ice"), (4, None)}
+
+
+def test_only_rows_that_the_filter_lets_through_are_shuffled(spark):
+    rows = materialize(spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")), "rows")
+    few = rows.where("doc_id % 400 = 0").select("doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for change, left in ((drop_rows, 997), (keep_rows, 3)):
+            changed = change(rows, few, "doc_id")
+            plan = changed._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.index("_key") < plan.rindex("get(_bitmap")  # the filter lies below the join
+            assert changed.count() == left
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_very_large_group_leaves_the_other_shards_even(spark):
+    rows = [(i, f"text {i} " + "word " * (i % 40)) for i in range(3000)]
+    total = sum(len(t) + 1 for _, t in rows)
+    rows += [(5000 + i, "x" * 999) for i in range(total // 2000)]
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("shard").agg(F.sum("size").alias("n")).collect()
+    small, large = sorted(r.n for r in placed)[:-1], max(r.n for r in placed)
+    assert len(placed) == 16 and large == total // 2000 * 1000
+    assert max(small) < 1.05 * min(small)
+
+
+def test_even_cuts_stay_within_the_capacity():
+    for sizes, capacity, want in (([4, 4, 4, 4], 8, [2]), ([9, 1, 1, 1, 1, 1], 9, [1, 4]), ([1, 1, 1, 9], 9, [2, 3]), ([3, 3, 3, 3, 3], 6, [2, 4])):
+        ends = [sum(sizes[:i]) for i in range(len(sizes) + 1)]
+        cuts = even_cuts(ends, capacity, len(want) + 1)
+        assert len(cuts) == len(want) and max(ends[b] - ends[a] for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True)) <= capacity
+        assert cuts == want
