@@ -7,13 +7,12 @@ on; its rows are written under ``spark.checkpoint.dir`` and read again in betwee
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinstream.llm import bpe
 from coinstream.llm.bloom import drop_rows
 from coinstream.llm.exact_dedup import drop_copies
 from coinstream.llm.jobs import MIX_WEIGHTS, mix_levels, token_digests
-from coinstream.llm.language_id import UNKNOWN, predict_language, train_language_model
+from coinstream.llm.language_id import label_languages, train_language_model
 from coinstream.llm.mixing import mix_sources
 from coinstream.llm.ngram_join import link_near_duplicates
 from coinstream.session import materialize
@@ -22,8 +21,7 @@ from coinstream.sources.tables import read_table
 
 def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label every document with its predicted language; text in no language goes."""
-    found = materialize(predict_language(docs, train_language_model(docs)), "languages")
-    return drop_rows(docs, found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id")
+    return label_languages(docs, train_language_model(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by shared five-word shingles (similarity 0.8 or more)."""
     groups = materialize(link_near_duplicates(docs), "near-copies")
-    return drop_rows(docs, groups.where("doc_id != component_id").select("doc_id"), "doc_id")
+    return drop_rows(docs, groups.where("doc_id != component_id"), "doc_id")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
