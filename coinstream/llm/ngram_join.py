@@ -9,10 +9,10 @@ most ``(1 - t) / (1 + t) * (a + b)``. The join uses that bound twice.
   one word, so two linked sets share at least one word (pigeonhole) and the
   equi-join on words finds every link. The number of parts depends on the set's
   size, so words are compared within size bands, each set being in two.
-* A second sketch of ``SKETCH_BITS`` bits flips one bit per shingle. Its Hamming
-  distance never exceeds the number of differing shingles, so pairs above the
-  bound are dropped before any text is compared. What is left is held against
-  sketches that grow with the sets, since large sets fill a fixed one.
+* A second sketch flips one bit per shingle. Its Hamming distance never exceeds the
+  number of differing shingles, so pairs above the bound are dropped before any text
+  is compared. It has ``SKETCH_BITS`` bits or about one per shingle, since large sets
+  fill a small one. What is left is held against sketches twice to four times as long.
 
 Surviving pairs are verified on their whole texts. Groups are never expanded
 into all pairs: each word's sets are first compared with one of them and merged
@@ -80,7 +80,8 @@ def sketch_words(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """The set's Hamming sketch as longs: every shingle flips one bit."""
-    bits = np.bincount((shingles & U64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    size = max(SKETCH_BITS, 1 << len(shingles).bit_length() - 1)
+    bits = np.bincount((shingles & U64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -153,10 +154,20 @@ def _within_bound(batches, percent: int):
 
 def _close(percent: int) -> Column:
     """Whether the sketches ``bits``/``bits_b`` of sets with ``n``/``n_b`` shingles allow a link."""
-    distance = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i))))
-                   for i in range(SKETCH_BITS // 64))
-    return ((100 + percent) * distance <= (100 - percent) * (F.col("n") + F.col("n_b"))) & (
-        100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+    def differ(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+
+    def folded(x: Column, size: Column) -> Column:
+        return F.zip_with(F.slice(x, 1, size), F.slice(x, size + 1, size), lambda a, b: a.bitwiseXOR(b))
+
+    length, length_b, least = F.size("bits"), F.size("bits_b"), SKETCH_BITS // 64
+    small = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(least))
+    # sets of similar size have sketches of the same length, or one twice as long as the other
+    distance = (F.when((length == least) & (length_b == least), small).when(length == length_b, differ(F.col("bits"), F.col("bits_b")))
+                .when(length > length_b, differ(folded(F.col("bits"), length_b), F.col("bits_b")))
+                .otherwise(differ(folded(F.col("bits_b"), length), F.col("bits"))))
+    return (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")) & (
+        (100 + percent) * distance <= (100 - percent) * (F.col("n") + F.col("n_b")))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

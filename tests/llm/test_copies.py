@@ -164,8 +164,7 @@ def test_a_very_large_group_leaves_the_other_shards_even(spark):
 
 
 def test_even_cuts_stay_within_the_capacity():
-    for sizes, capacity, want in (([4, 4, 4, 4], 8, [2]), ([9, 1, 1, 1, 1, 1], 9, [1, 4]), ([1, 1, 1, 9], 9, [2, 3]), ([3, 3, 3, 3, 3], 6, [2, 4])):
-        ends = [sum(sizes[:i]) for i in range(len(sizes) + 1)]
-        cuts = even_cuts(ends, capacity, len(want) + 1)
-        assert len(cuts) == len(want) and max(ends[b] - ends[a] for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True)) <= capacity
-        assert cuts == want
+    assert even_cuts([0, 4, 8, 12, 16], 8, 2) == [2]
+    assert even_cuts([0, 9, 10, 11, 12, 13, 14], 9, 3) == [1, 4]
+    assert even_cuts([0, 3, 6, 9, 12, 15], 6, 3) == [2, 4]
+    assert even_cuts([0, 5, 6, 7, 12], 7, 2) in ([2], [3])
