@@ -8,7 +8,10 @@ ticks and data:
 * a bucket influences a bounded number of later ticks (the lookback window
   divided by the step), so it is exploded to exactly those ticks and
   aggregated again;
-* the "held for" rule is exact on a regular grid: a condition fires at ``t``
+* health samples, of which there are many series, are never multiplied: an ordered
+  scan tells how long each one holds and when its run of the same state began, and
+  only then does it become one row per tick;
+* for the other rules the "held for" rule is exact on a regular grid: a condition fires at ``t``
   when it held at every tick of ``[t - hold, t]``, which is again a bounded
   explode and a count rather than an ordered scan of each series.
 
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.timefn import MICROS_PER_SECOND, ceil_to, floor_to
 from coinstream.operators.asof import asof_latest
+from coinstream.operators.scan import in_chunks, last_marked, neighbours
 
 TS = "ingestion_timestamp"
 NORMAL, PENDING, FIRING = "normal", "pending", "firing"
@@ -139,15 +143,21 @@ def service_down(samples: DataFrame, start=None, end=None, lookback: int = 300,
     A tick without a sample in the lookback gives no row and breaks the run.
     """
     b = bounds(samples, "ts", step, start, end)
-    newest = F.max_by(F.struct("ts", "up"), F.col("ts"))
-    per_bucket = samples.groupBy(*SERIES, ceil_to(F.col("ts"), step).alias("b")).agg(newest.alias("s"))
-    at_tick = spread(per_bucket, "b", lookback // step, step).groupBy(*SERIES, "eval_ts").agg(
-        F.max_by(F.col("s.up"), F.col("s.ts")).alias("up"))
-    at_tick = at_tick.crossJoin(F.broadcast(b)).where(F.col("eval_ts").between(F.col("start"), F.col("end")))
-    evals = at_tick.select("eval_ts", *SERIES, F.col("up").cast("int").alias("up"),
-                           (F.col("up") == 0).alias("firing_condition"))
-    return hold_states(evals, SERIES, step, hold).select(
-        "eval_ts", *SERIES, "up", "firing_condition", "state", F.lit("critical").alias("severity"))
+    per_bucket = samples.groupBy(*SERIES, ceil_to(F.col("ts"), step).alias("b")).agg(
+        F.max_by("up", F.struct("ts", "up")).cast("int").alias("up"))
+    # a sample holds from its tick up to the next sample's, or to the end of the lookback
+    linked = neighbours(in_chunks(per_bucket, SERIES, ["b"]), SERIES, ["b"], F.struct("b", "up"))
+    down = F.col("up") == 0
+    goes_on = (F.col("previous.up") == 0) & (F.unix_micros("b") - F.unix_micros("previous.b") <= _us(lookback))
+    runs = last_marked(linked, SERIES, ["b"], F.when(~down | ~F.coalesce(goes_on, F.lit(False)), F.col("b")), "began")
+    last = F.least(F.unix_micros("next.b"), F.unix_micros("b") + _us(lookback)) - _us(step)
+    held = runs.crossJoin(F.broadcast(b)).select(
+        *SERIES, "up", down.alias("firing_condition"), F.greatest("began", "start").alias("began"),
+        F.greatest(F.unix_micros("b"), F.unix_micros("start")).alias("first"), F.least(last, F.unix_micros("end")).alias("last"))
+    ticks = held.where("first <= last").select("*", F.explode(F.sequence("first", "last", F.lit(_us(step)))).alias("tick"))
+    state = (F.when(~F.col("firing_condition"), NORMAL).when(F.col("tick") - F.unix_micros("began") >= _us(hold), FIRING).otherwise(PENDING))
+    return ticks.select(F.timestamp_micros("tick").alias("eval_ts"), *SERIES, "up", "firing_condition", state.alias("state"),
+                        F.lit("critical").alias("severity"))
 
 
 def series_absent(samples: DataFrame, job: str = "airflow", start=None, end=None, lookback: int = 300,

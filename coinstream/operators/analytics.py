@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstream.operators.asof import asof_latest
-from coinstream.operators.ordering import number_rows
+from coinstream.operators.scan import in_chunks, neighbours
 from coinstream.operators.snapshot import latest_snapshot
 
 TS = "ingestion_timestamp"
@@ -29,17 +29,13 @@ def daily_candles(prices: DataFrame) -> DataFrame:
 def log_returns(prices: DataFrame) -> DataFrame:
     """Each observation after an asset's first with ``ret = ln(price / previous price)``.
 
-    Rows are numbered in (asset, time, id) order by ranges, which spreads even
-    a very hot asset over balanced tasks; each row is joined to the row
-    numbered just before it (same asset).
+    An ordered scan over range chunks finds the previous price, which spreads even a
+    very hot asset over balanced tasks.
     """
     rows = priced(prices).select("asset_id", "id", TS, F.col("price_usd").cast("double").alias("p"))
-    seq = number_rows(rows, [F.asc("asset_id"), F.asc(TS), F.asc("id")], name="_seq")
-    prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col("asset_id").alias("_prev_asset"),
-                      F.col("p").alias("prev_p"))
-    joined = seq.join(prev, "_seq").where(F.col("_prev_asset") == F.col("asset_id"))
-    return joined.select("asset_id", "id", TS, F.to_date(TS).alias("day"),
-                         F.ln(F.col("p") / F.col("prev_p")).alias("ret"))
+    order = [TS, "id"]
+    linked = neighbours(in_chunks(rows, ["asset_id"], order), ["asset_id"], order, F.struct("p")).where("previous is not null")
+    return linked.select("asset_id", "id", TS, F.to_date(TS).alias("day"), F.ln(F.col("p") / F.col("previous.p")).alias("ret"))
 
 
 def daily_volatility(prices: DataFrame) -> DataFrame:

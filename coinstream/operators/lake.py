@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinstream.functions.conform import element_reject_reason, to_decimal
 from coinstream.functions.text import wire_timestamp
 from coinstream.operators.ordering import number_rows
+from coinstream.operators.scan import in_chunks, neighbours
 from coinstream.operators.parsing import MESSAGE_KEY, parse_messages, typed_price_columns, wire_time
 from coinstream.schemas import PRICE_VALUE_COLUMNS, WIRE_NUMERIC
 
@@ -72,17 +73,14 @@ def _members(raw: Column) -> Column:
 def rank_churn(lake: DataFrame, source: str = "CoinGecko") -> DataFrame:
     """Assets entering and leaving the listing between consecutive live documents.
 
-    Documents are numbered in (``fetched_at``, ``_id``) order, then each is
-    joined to its predecessor on the number. One without a listing has no members.
+    An ordered scan by (``fetched_at``, ``_id``) finds each document's predecessor. One without a listing has no members.
     """
     docs = lake.where((F.col("source") == source) & F.col("fetched_at").isNotNull()) \
         .select("_id", "fetched_at", F.coalesce(_members(F.col("raw_data")), F.array().cast("array<string>")).alias("members"))
-    seq = number_rows(docs, [F.asc("fetched_at"), F.asc("_id")], name="seq")
-    prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("members").alias("prev_members"))
-    return (seq.join(prev, "seq")
-            .select("_id", "fetched_at",
-                    F.array_except("members", "prev_members").alias("entered"),
-                    F.array_except("prev_members", "members").alias("left")))
+    order = ["fetched_at", "_id"]
+    linked = neighbours(in_chunks(docs, [], order), [], order, F.struct("members")).where("previous is not null")
+    return linked.select("_id", "fetched_at", F.array_except("members", "previous.members").alias("entered"),
+                         F.array_except("previous.members", "members").alias("left"))
 
 
 def encode_envelopes(lake: DataFrame) -> DataFrame:

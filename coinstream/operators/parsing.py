@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from coinstream.functions.conform import element_reject_reason, is_nan, lenient_number, to_decimal
 from coinstream.schemas import (ENVELOPE_OUTLINE, PRICE_NUMERIC_FIELDS, PRICE_TEXT_FIELDS, PRICE_VALUE_COLUMNS,
-                                RANK_FIELD, asset_struct, envelope_struct)
+                                RANK_FIELD, WIRE_NUMERIC, asset_struct, envelope_struct)
 
 MESSAGE_KEY = ["partition", "offset"]
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -32,6 +32,13 @@ def wire_time(text: Column) -> Column:
                       F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")))
 
 
+def _without_quoted_words(json: Column) -> Column:
+    """Number fields that hold a string such as ``"NaN"`` set to null; the JSON reader would take it for a number."""
+    fields = "|".join([*WIRE_NUMERIC, RANK_FIELD[0]])
+    quoted = json.contains('NaN"') | json.contains('Infinity"') | json.contains('INF"')
+    return F.when(quoted, F.regexp_replace(json, rf'"({fields})"(\s*:\s*)"(?:NaN|[+-]?INF|[+-]?Infinity)"', '"$1"$2null')).otherwise(json)
+
+
 def _texts_typed(el: Column, numbers: str) -> Column:
     """The element with text fields that hold no JSON string set to NULL."""
     texts = [w for w, _, _ in PRICE_TEXT_FIELDS]
@@ -61,10 +68,11 @@ def parse_messages(messages: DataFrame, numbers: str = "double", null_element_fa
     not parse. ``elements`` is the array length, NULL when there is no array.
     """
     dec = decode_messages(messages)
-    # read as the only element of an array, so that text after the object makes the message unparseable
-    whole = F.from_json(F.concat(F.lit("["), "json", F.lit("]")), T.ArrayType(envelope_struct(numbers)))
+    # read as the first of two elements of an array, so that text after the object makes the message unparseable
+    text = _without_quoted_words(F.col("json")) if numbers == "double" else F.col("json")
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(envelope_struct(numbers)))
     single = dec.select(*MESSAGE_KEY, "timestamp", "json", whole.alias("whole")).select(
-        *MESSAGE_KEY, "timestamp", "json", F.when(F.size("whole") == 1, F.get("whole", F.lit(0))).alias("env"))
+        *MESSAGE_KEY, "timestamp", "json", F.when(F.size("whole") == 2, F.get("whole", F.lit(0))).alias("env"))
     typed = F.transform("env.raw_data", lambda e: _texts_typed(e, numbers))
     parsed = single.select(*MESSAGE_KEY, "timestamp", "json", F.col("env").withField("raw_data", typed).alias("env"))
     raw = F.col("env.raw_data")

@@ -69,8 +69,9 @@ def relay_cursor_run(spark: SparkSession, base: str, late: int = 10) -> DataFram
     """Relay the lake twice with one stored cursor; the ``late`` newest documents arrive in between."""
     root, lake = run_folder(spark, "relay_cursor_run"), read_table(spark, base, "lake_documents")
     first_late = lake.orderBy(F.desc("_id")).limit(late).agg(F.min("_id")).first()[0]
+    early = lake if first_late is None else lake.where(F.col("_id") < F.lit(first_late))
     runs = []
-    for run, seen in enumerate((lake.where(F.col("_id") < F.lit(first_late)), lake), 1):
+    for run, seen in enumerate((early, lake), 1):
         before = stored_cursor(spark, f"{root}/cursor")
         if relay_once(spark, seen, f"{root}/topic/run={run}", f"{root}/cursor"):
             runs.append((run, before))

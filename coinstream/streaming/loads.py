@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coinstream.operators import parsing as P
 from coinstream.schemas import PRICE_VALUE_COLUMNS
 from coinstream.sinks.files import write_batch
+from coinstream.sinks.prices import append_prices
 from coinstream.sources.streams import read_messages
 
 LOADED_DDL = ("partition int, offset bigint, pos int, asset_id string, symbol string, name string, "
@@ -76,6 +77,24 @@ def start_stream_load(spark: SparkSession, source: str, target: str, quarantine:
                   checkpoint, available_now, interval)
 
 
+def start_table_load(spark: SparkSession, source: str, root: str, quarantine: str, checkpoint: str,
+                     fmt: str = "parquet", options: dict | None = None, available_now: bool = False,
+                     interval: str | None = None, load_ts=None) -> StreamingQuery:
+    """Continuous NULL-keeping load into the price table at ``root`` that dashboard queries read.
+
+    Each micro-batch is one batch of the table, so a retry or a restart adds nothing twice.
+    ``load_ts`` is the stamp of all rows, by default the time at which their batch is loaded.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        parsed = P.parse_messages(batch).persist()
+        stamp = _load_time() if load_ts is None else F.lit(load_ts)
+        append_prices(P.stream_price_rows(parsed, stamp).drop(*P.MESSAGE_KEY, "pos"), root, f"{checkpoint}/{batch_id}")
+        write_batch(P.quarantine(parsed), quarantine, batch_id)
+        parsed.unpersist()
+
+    return _start(read_messages(spark, source, fmt, options), load, checkpoint, available_now, interval)
+
+
 def drain_load_batch(batch: DataFrame, batch_id: int, target: str, rejects: str, stats: str) -> None:
     """Zero-filling load of one batch: rows, skipped rows and whole-message faults, and per-message counts."""
     parsed = P.parse_messages(batch, numbers="string", null_element_faults=True).persist()

@@ -70,6 +70,15 @@ def test_wrong_types_and_text_after_the_message(spark):
         1: "unparseable", 2: "unparseable", 3: "bad_element", 4: "bad_element"}
 
 
+def test_quoted_words_are_no_numbers_and_nothing_may_follow_a_message(spark):
+    # made-up envelopes: "NaN" as text in number fields and in a name, text after the closing bracket
+    good = '{"_id": "a", "raw_data": [{"id": "x", "current_price": "NaN", "ath" : "-Infinity", "market_cap_rank": "NaN", "name": "NaN"}]}'
+    parsed = P.parse_messages(_messages(spark, [good, '{"_id": "b", "raw_data": [{"id": "y"}]}] junk', '{"_id": "c", "raw_data": [{"id": "z"}]}, {}']))
+    rows = P.stream_price_rows(parsed).collect()
+    assert [(r.asset_id, r.name, r.price_usd, r.ath, r["rank"]) for r in rows] == [("x", "NaN", None, None, None)]
+    assert {r.offset: r.reason for r in P.quarantine(parsed).collect()} == {1: "unparseable", 2: "unparseable"}
+
+
 def test_drain_report_of_two_runs(spark, data_root):
     report = streams.drain_run_report(spark, f"{data_root}/sf0.01").collect()
     totals = {r["run"]: r for r in report if r["offset"] is None}
