@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstream.operators.asof import asof_latest
 from coinstream.operators.ordering import number_rows, top_k
 from coinstream.schemas import PRICE_COLUMNS
 
@@ -163,3 +164,16 @@ def latest_change_per_asset(prices: DataFrame) -> DataFrame:
 
 def latest_snapshot_rows(prices: DataFrame) -> DataFrame:
     return latest_snapshot(prices).select(*PRICE_COLUMNS)
+
+
+def market_at(prices: DataFrame, moments: DataFrame) -> DataFrame:
+    """The snapshot that was the newest at each of ``moments (as_of)``, with every row's share of its market cap.
+
+    Only load times are matched with the moments; each snapshot's rows are then found by their load time.
+    """
+    times = prices.where(F.col(TS).isNotNull()).groupBy(TS).agg(F.sum("market_cap_usd").alias("total")).withColumn("_one", F.lit(1))
+    found = asof_latest(moments.distinct(), times.withColumn("row", F.struct(TS, "total")), [], "as_of", TS, "_one", "row", "newest")
+    chosen = found.where("newest is not null").select("as_of", F.col(f"newest.{TS}").alias("snapshot_ts"), "newest.total")
+    share = F.try_divide(F.col("market_cap_usd").cast("double"), F.col("total").cast("double"))
+    return prices.join(chosen, F.col(TS) == F.col("snapshot_ts")).select(
+        "as_of", "snapshot_ts", "id", "asset_id", "name", "price_usd", "market_cap_usd", "change_percent_24h", "rank", share.alias("share"))

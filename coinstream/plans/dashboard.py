@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinstream.operators import snapshot as S
 from coinstream.sources import read_prices
@@ -78,6 +79,28 @@ def latest_change_per_asset(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB statements of the same results, over a view named price_rows.
 _LATEST = "(SELECT * FROM price_rows WHERE ingestion_timestamp = (SELECT max(ingestion_timestamp) FROM price_rows))"
 
+def market_as_of(spark: SparkSession, base: str, moments: Sequence | None = None) -> DataFrame:
+    """The market as it stood at past moments, by default at every full hour of the stored series."""
+    prices = read_prices(spark, base)
+    if moments is None:
+        first, last = F.min(S.TS), F.max(S.TS)
+        hours = prices.agg(F.date_trunc("hour", first - F.expr("INTERVAL 1 MICROSECOND")).alias("a"), last.alias("b")).where("b is not null")
+        at = hours.select(F.explode(F.sequence(F.col("a") + F.expr("INTERVAL 1 HOUR"), F.greatest(
+            "b", F.col("a") + F.expr("INTERVAL 1 HOUR")), F.expr("INTERVAL 1 HOUR"))).alias("as_of"), "b").where("as_of <= b").select("as_of")
+    else:
+        at = spark.createDataFrame([(m,) for m in moments], "as_of timestamp")
+    return S.market_at(prices, at)
+
+
+MARKET_AS_OF_SQL = """
+WITH m AS (SELECT unnest(generate_series(date_trunc('hour', min(ingestion_timestamp) - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR,
+                                         max(ingestion_timestamp), INTERVAL 1 HOUR)) AS as_of FROM price_rows),
+t AS (SELECT ingestion_timestamp AS snapshot_ts, sum(market_cap_usd) AS total FROM price_rows
+      WHERE ingestion_timestamp IS NOT NULL GROUP BY 1)
+SELECT m.as_of, t.snapshot_ts, p.id, p.asset_id, p.name, p.price_usd, p.market_cap_usd, p.change_percent_24h, p.rank,
+       CAST(p.market_cap_usd AS DOUBLE) / nullif(CAST(t.total AS DOUBLE), 0) AS share
+FROM m ASOF JOIN t ON m.as_of >= t.snapshot_ts JOIN price_rows p ON p.ingestion_timestamp = t.snapshot_ts"""
+
 LATEST_SNAPSHOT_ROWS_SQL = f"SELECT * FROM {_LATEST} s"
 
 CURRENT_PRICES_SQL = f"""

@@ -14,7 +14,7 @@ from coinstream.session import run_folder
 from coinstream.sinks.files import read_batches
 from coinstream.sinks.versioned import current_rows
 from coinstream.sources.tables import table_path
-from coinstream.streaming import loads, state
+from coinstream.streaming import loads, silence, state
 
 
 def stream_messages_to_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +83,14 @@ def stream_service_down_states(spark: SparkSession, base: str) -> DataFrame:
     return current_rows(spark, f"{run}/store/states", ["eval_ts", "job", "instance"], state.SERVICE_DOWN_DDL)
 
 
+def stream_silence_alerts(spark: SparkSession, base: str, until=None) -> DataFrame:
+    """State changes of the stalled-ingestion and absent-scheduler alerts, with a clock that runs on after the last row."""
+    run = run_folder(spark, "stream_silence_alerts")
+    for query in silence.watch_sources(spark, table_path(base, "price_rows"), table_path(base, "health_samples"), run, f"{run}/checkpoint"):
+        query.awaitTermination()
+    return silence.silence_changes(spark, run, until)
+
+
 # DuckDB statements of the final tables the streaming jobs converge to.
 STREAM_LOAD_RATE_SQL = """
 SELECT date_trunc('minute', ingestion_timestamp) AS window_start, count(*) AS rows

@@ -19,6 +19,7 @@ CASES = [
     (D.recent_row_count, D.RECENT_ROW_COUNT_SQL),
     (D.latest_change_bitcoin, D.LATEST_CHANGE_BITCOIN_SQL),
     (D.latest_change_per_asset, D.LATEST_CHANGE_PER_ASSET_SQL),
+    (D.market_as_of, D.MARKET_AS_OF_SQL),
 ]
 
 
