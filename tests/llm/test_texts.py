@@ -163,3 +163,20 @@ def test_pipeline_keeps_one_of_each_group(spark, scratch):
 def test_pipeline_of_an_empty_table(spark, scratch):
     empty_documents(spark).write.parquet(os.path.join(scratch, "documents.parquet"))
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_passages_are_found_whatever_else_holds_their_parts(spark):
+    rng, texts, trials = random.Random(8), [], 60  # random words made up for the test
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    for _ in range(trials):
+        passage = words(60)
+        shared = [words(rng.randint(5, 40)) + passage + words(rng.randint(5, 40)) for _ in range(2)]
+        parts = [words(20) + part + words(20) for part in (passage[:40], passage[-40:])]
+        texts += [*parts, *shared, *[words(20) + p[20:60] + words(20) for p in parts]]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    linked = {r.doc_id // 6 for r in found if r.doc_id % 6 in (2, 3) and r.partner_id // 6 == r.doc_id // 6}
+    assert len(linked) >= 0.9 * trials
+    assert all(r.doc_id % 6 in (2, 3) and r.partner_id % 6 in (2, 3) for r in found)
