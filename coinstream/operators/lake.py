@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.conform import element_reject_reason, to_decimal
 from coinstream.functions.text import wire_timestamp
+from coinstream.operators.backfill import flatten_charts
 from coinstream.operators.ordering import number_rows
-from coinstream.operators.scan import in_chunks, neighbours
+from coinstream.operators.scan import in_chunks, last_marked, neighbours
 from coinstream.operators.parsing import MESSAGE_KEY, parse_messages, typed_price_columns, wire_time
 from coinstream.schemas import PRICE_VALUE_COLUMNS, WIRE_NUMERIC
 
@@ -184,3 +185,59 @@ def clean_series(lake: DataFrame, live: str = "CoinGecko") -> DataFrame:
     labels = series.groupBy("asset_id").agg(F.max_by(F.struct("symbol", "name"), F.struct("live", "market_ts")).alias("label"))
     return series.select("asset_id", "market_ts", "price_usd", "source").join(labels, "asset_id").select(
         "asset_id", "market_ts", "label.symbol", "label.name", "price_usd", "source")
+
+
+def reconcile_lake_prices(lake: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per lake document: how many of its prices reached the price table, which did not, and how long the first took.
+
+    An element is loaded when a price row with its id, price and market cap
+    (NULL read as 0) was stored at or after the fetch. The first such row is
+    found by one backward scan over both tables in time order, so a price that
+    is stored again and again is never multiplied by the documents that hold it.
+    Documents without any price have ``elements`` 0. Documents are told apart by
+    ``_id``, source and fetch time.
+    """
+    document = ["_id", "source", "fetched_at"]
+    keys = ["asset_id", "price", "cap"]
+    cap = F.col("el.market_cap")
+    elements = lake.select(*document, F.explode_outer("raw_data").alias("el")).select(
+        *document, F.col("el.id").alias("asset_id"), to_decimal(F.col("el.current_price"), "decimal(24,8)").alias("price"),
+        F.when(cap.isNull(), F.lit(0).cast("decimal(24,2)")).otherwise(to_decimal(cap, "decimal(24,2)")).alias("cap")).withColumn(
+        "counted", F.coalesce(F.col("asset_id").isNotNull() & (F.col("price") > 0), F.lit(False)))
+    sought = F.col("counted") & F.col("cap").isNotNull() & F.col("fetched_at").isNotNull()
+    stored = prices.where("asset_id IS NOT NULL AND price_usd > 0 AND ingestion_timestamp IS NOT NULL").select(
+        "asset_id", F.col("price_usd").alias("price"), F.coalesce("market_cap_usd", F.lit(0)).cast("decimal(24,2)").alias("cap"),
+        F.col("ingestion_timestamp").alias("stored_at")).distinct()
+    both = elements.where(sought).withColumn("stored_at", F.lit(None).cast("timestamp")).unionByName(stored, allowMissingColumns=True)
+    # latest first; a row stored at the very moment of the fetch comes before the element
+    order = both.withColumns({"_back": -F.unix_micros(F.coalesce("stored_at", "fetched_at")), "_late": F.col("stored_at").isNull()})
+    met = last_marked(in_chunks(order, keys, ["_back", "_late"]), keys, ["_back", "_late"], F.col("stored_at"), "first_stored")
+    judged = met.where("_late").select(*document, "asset_id", "counted", "first_stored").unionByName(
+        elements.where(~sought).select(*document, "asset_id", "counted", F.lit(None).cast("timestamp").alias("first_stored")))
+    missing = F.when(F.col("counted") & F.col("first_stored").isNull(), F.col("asset_id"))
+    report = judged.groupBy(*document).agg(
+        F.count_if("counted").alias("elements"), F.count("first_stored").alias("loaded"),
+        F.array_sort(F.collect_set(missing)).alias("missing_ids"), F.min("first_stored").alias("first_load"))
+    delay = (F.unix_micros("first_load") - F.unix_micros("fetched_at")) / 1e6
+    return report.withColumn("delay_seconds", delay)
+
+
+def hourly_series(lake: DataFrame, charts: DataFrame) -> DataFrame:
+    """One price per asset and hour without holes, from its first to its last price.
+
+    The latest lake price within the hour is taken, else the latest landed
+    history price, else the price of the hour before is carried on; ``price_ts``
+    stays the time of the price itself.
+    """
+    known = clean_series(lake).select("asset_id", F.col("market_ts").alias("price_ts"), "price_usd", F.lit("lake").alias("origin"),
+                                      F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("idx"))
+    history = flatten_charts(charts).select(
+        "asset_id", F.col("point_ts").alias("price_ts"), to_decimal(F.col("price"), "decimal(24,8)").alias("price_usd"),
+        F.lit("history").alias("origin"), "response_id", "idx").where("asset_id IS NOT NULL AND price_ts IS NOT NULL AND price_usd > 0")
+    best = F.max_by(F.struct("price_usd", "price_ts", "origin"), F.struct(F.col("origin") == "lake", "price_ts", "response_id", "idx"))
+    hours = known.unionByName(history).groupBy("asset_id", F.date_trunc("hour", "price_ts").alias("hour")).agg(best.alias("r"))
+    ahead = neighbours(in_chunks(hours, ["asset_id"], ["hour"]), ["asset_id"], ["hour"], F.struct("hour"))
+    step = F.expr("INTERVAL 1 HOUR")
+    span = F.sequence("hour", F.coalesce(F.col("next.hour") - step, F.col("hour")), step)
+    return ahead.select("asset_id", "r", F.posexplode(span).alias("later", "hour")).select(
+        "asset_id", "hour", "r.price_usd", "r.price_ts", F.when(F.col("later") > 0, "carried").otherwise(F.col("r.origin")).alias("origin"))

@@ -47,6 +47,11 @@ def _texts_typed(el: Column, numbers: str) -> Column:
     return F.when(el.isNotNull(), F.struct(*cleaned, *others))
 
 
+def element_from_json(json: Column) -> Column:
+    """A single asset object, typed as the elements of a message are."""
+    return _texts_typed(F.from_json(_without_quoted_words(json), asset_struct("double", T.VariantType())), "double")
+
+
 def typed_price_columns(el: Column) -> list[Column]:
     """The stored price columns from a strictly typed element; NULLs are kept."""
     cols = {col: el[wire] for wire, col, _ in PRICE_TEXT_FIELDS}

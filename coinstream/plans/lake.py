@@ -82,6 +82,16 @@ def relay_cursor_run(spark: SparkSession, base: str, late: int = 10) -> DataFram
     return sent.join(F.broadcast(starts), "run").select("_id", "run", "started_after")
 
 
+def lake_table_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Which fetched prices never reached the price table, and how long the others took."""
+    return L.reconcile_lake_prices(_lake(spark, base), read_prices(spark, base))
+
+
+def continuous_price_series(spark: SparkSession, base: str) -> DataFrame:
+    """One hourly price series per asset without holes."""
+    return L.hourly_series(_lake(spark, base), read_table(spark, base, "market_charts"))
+
+
 LAKE_COUNT_SQL = "SELECT count(*) AS n_documents FROM lake_documents"
 
 LAKE_PREVIEW_SQL = """
@@ -137,3 +147,20 @@ SELECT _id, fetched_at,
        list_sort(list_filter(members, lambda x: NOT list_contains(prev, x))) AS entered,
        list_sort(list_filter(prev, lambda x: NOT list_contains(members, x))) AS "left"
 FROM s WHERE prev IS NOT NULL"""
+
+
+LAKE_TABLE_RECONCILIATION_SQL = """
+WITH e AS (SELECT _id, fetched_at, u.i AS pos, raw_data[u.i].id AS asset_id,
+                  try_cast(CAST(raw_data[u.i].current_price AS VARCHAR) AS DECIMAL(24,8)) AS price,
+                  try_cast(CAST(coalesce(raw_data[u.i].market_cap, 0) AS VARCHAR) AS DECIMAL(24,2)) AS cap
+           FROM lake_documents, unnest(range(1, len(raw_data) + 1)) AS u(i)),
+m AS (SELECT e._id, e.pos, any_value(e.asset_id) AS asset_id, min(p.ingestion_timestamp) AS first
+      FROM e LEFT JOIN price_rows p ON p.asset_id = e.asset_id AND p.price_usd = e.price
+           AND coalesce(p.market_cap_usd, 0) = e.cap AND p.ingestion_timestamp >= e.fetched_at
+      WHERE e.asset_id IS NOT NULL AND e.price > 0 GROUP BY ALL),
+d AS (SELECT _id, count(*) AS elements, count(first) AS loaded, min(first) AS first_load,
+             list_sort(list(DISTINCT asset_id) FILTER (WHERE first IS NULL)) AS missing FROM m GROUP BY _id)
+SELECT _id, source, fetched_at, coalesce(elements, 0) AS elements, coalesce(loaded, 0) AS loaded,
+       coalesce(missing, []) AS missing_ids, first_load,
+       (epoch_us(first_load) - epoch_us(fetched_at)) / 1e6 AS delay_seconds
+FROM lake_documents LEFT JOIN d USING (_id)"""

@@ -17,6 +17,7 @@ from coinstream.operators import parsing as P
 from coinstream.operators.backfill import ingest_documents
 from coinstream.operators.lake import encode_envelopes
 from coinstream.operators.quality import load_quotes
+from coinstream.operators.recovery import SAVED_COLUMNS, saved_elements
 from coinstream.operators.snapshot import latest_snapshot
 from coinstream.schemas import PRICE_COLUMNS, PRICE_VALUE_COLUMNS
 from coinstream.session import path_exists, run_folder
@@ -82,3 +83,31 @@ def market_refresh_cycle(spark: SparkSession, base: str, now=None) -> DataFrame:
     now = now if now is not None else charts.agg(F.max("requested_at")).first()[0]
     write_prices(read_prices(spark, base), f"{store}/prices")
     return refresh_market(spark, charts, read_table(spark, base, "market_pages"), store, "first", now).select(*PRICE_VALUE_COLUMNS, TS)
+
+
+def recover_messages(spark: SparkSession, messages: DataFrame, store: str, now) -> DataFrame:
+    """Append what can be saved from set-aside messages to the price table under ``store``; returns all rows saved so far.
+
+    Rows are first written to a numbered folder of ``recovered``, rejected ones included, and then appended under
+    that number. A later run takes only messages that no folder holds, after finishing an append that broke off.
+    """
+    log, table = f"{store.rstrip('/')}/recovered", f"{store.rstrip('/')}/prices"
+    found, run = saved_elements(messages), 0
+    while path_exists(spark, f"{log}/run={run}/_SUCCESS"):
+        run += 1
+    if run:
+        known = spark.read.parquet(log).select(*P.MESSAGE_KEY).distinct()
+        found = found.join(known, P.MESSAGE_KEY, "left_anti")
+    _step(spark, f"{log}/run={run}", lambda: found.withColumn(TS, F.lit(now).cast("timestamp")))
+    for number in range(max(run - 1, 0), run + 1):
+        rows = spark.read.parquet(f"{log}/run={number}").where("rejected IS NULL").select(*PRICE_VALUE_COLUMNS, TS)
+        append_prices(rows, table, f"recovered-{number}")
+    return spark.read.parquet(log).where("rejected IS NULL").select(*SAVED_COLUMNS)
+
+
+def recover_quarantined_rows(spark: SparkSession, base: str, now=None) -> DataFrame:
+    """Reload the complete assets of messages that the stream load set aside whole, into a copy of the stored prices."""
+    store, prices = run_folder(spark, "recover_quarantined_rows"), read_prices(spark, base)
+    now = now if now is not None else prices.agg(F.max(TS) + F.expr("INTERVAL 3 MINUTES")).first()[0]
+    write_prices(prices, f"{store}/prices")
+    return recover_messages(spark, read_table(spark, base, "topic_messages"), store, now)
