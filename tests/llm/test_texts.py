@@ -180,3 +180,23 @@ def test_passages_are_found_whatever_else_holds_their_parts(spark):
     linked = {r.doc_id // 6 for r in found if r.doc_id % 6 in (2, 3) and r.partner_id // 6 == r.doc_id // 6}
     assert len(linked) >= 0.9 * trials
     assert all(r.doc_id % 6 in (2, 3) and r.partner_id % 6 in (2, 3) for r in found)
+
+
+def test_all_holders_of_a_passage_are_linked(spark):
+    rng = random.Random(10)  # random words made up for the test
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    texts, wanted = [], []
+    for parts in (4, 40):  # documents before and after the holders have either half of the passage only
+        passage = words(60)
+        halves = [words(20) + passage[i % 2 * 20:i % 2 * 20 + 40] + words(20) for i in range(parts)]
+        wanted.append(range(len(texts) + parts // 2, len(texts) + parts // 2 + 4))
+        texts += halves[:parts // 2] + [words(30) + passage + words(30) for _ in range(4)] + halves[parts // 2:]
+    few, many = wanted
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert all(r.end_word - r.start_word == r.matched_words == 60 for r in found)
+    pairs = {(r.doc_id, r.partner_id) for r in found}
+    assert {(a, b) for a in few for b in few if a != b} == {p for p in pairs if p[0] in few}
+    assert {(a, many[0]) for a in many[1:]} | {(many[0], a) for a in many[1:]} == {p for p in pairs if p[0] not in few}
