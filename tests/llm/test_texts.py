@@ -6,7 +6,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -23,6 +25,19 @@ ODD_TEXTS = ["It's we're I'LL don't 'tis ''s", "<|startoftext|> a <|endoftext|>b
              "w" * 5000, "\u0000 � ​", "snake_case __init__ a_1 $5.00/m²"]
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    long = spark.range(0, 300, numPartitions=1).select("id", F.repeat(F.lit("ka lo mi te "), 10_000).alias("text"))
+    texts = materialize(long, "long-texts").coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    got = texts.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in got) == 300
+    assert max(r.size for r in got) < 5 << 20
+
+
 def test_fingerprints_estimate_weighted_jaccard():
     rng = np.random.default_rng(1)
     terms = mix(np.arange(1, 400, dtype=np.uint64))
