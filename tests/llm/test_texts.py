@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from coinstream.llm import passages
 from coinstream.llm.bpe import decode_tokens, encode_documents, round_trip, vocabulary_file
 from coinstream.llm.fingerprints import Sampler, compare_with_edits, fingerprint_documents, likeness
 from coinstream.llm.passages import shared_passages
@@ -50,6 +51,26 @@ def test_fingerprints_estimate_weighted_jaccard():
         assert got == pytest.approx(want, abs=0.06)
 
 
+def test_runs_in_order_chain_as_any_others():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        size, skip, other_skip = rng.integers(5, 30, 12), *rng.choice([0, 1, 9, 60, 200], (2, 12))
+        start, partner = (np.cumsum(s + size) - size for s in (skip, other_skip))
+        runs = np.stack([start, start + size, partner], 1)
+        assert passages._in_order(runs)
+        assert passages._scores_in_order(runs) == passages._scores(runs)
+
+
+def test_a_text_with_many_partners_is_prepared_once(monkeypatch):
+    calls, rank = [], passages.rank
+    monkeypatch.setattr(passages, "rank", lambda kmers: calls.append(1) or rank(kmers))
+    shared = " ".join(f"w{i}" for i in range(60))  # made up for this test
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "partner_id": [99] * 20, "text": [f"{shared} x{i}" for i in range(20)],
+                                       "partner_text": [shared] * 20})
+    assert sum(b.num_rows for b in passages._align([rows], 50, 0.8)) == 40
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("rows_per_part", [2000, 7])
 def test_edited_texts_and_neighbours_match_brute_force(spark, rows_per_part):
     docs, rows = made_up_documents(spark)
